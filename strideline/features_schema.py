@@ -1,0 +1,10 @@
+"""Schemas of tables shared between jobs and streams."""
+
+from pyspark.sql import types as T
+
+UPLOAD_COUNT_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("walking_windows", T.LongType()),
+    T.StructField("jumping_windows", T.LongType()),
+])

@@ -43,6 +43,13 @@ def alias_target(name: Column) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def _equals(value: str):
+    def pred(x: Column) -> Column:
+        return x == F.lit(value)
+
+    return pred
+
+
 def resolve_header(header: Column) -> dict[str, Column]:
     """Resolve a header line into target positions, status and the missing targets."""
     names = header_names(header)
@@ -52,7 +59,7 @@ def resolve_header(header: Column) -> dict[str, Column]:
     for t in TARGETS:
         pos = F.array_position(targets, F.lit(t))
         out[f"{t}_col"] = F.when(pos > 0, (pos - 1).cast("int"))
-        counts[t] = F.size(F.filter(targets, lambda x, t=t: x == F.lit(t)))
+        counts[t] = F.size(F.filter(targets, _equals(t)))
     any_missing = F.lit(False)
     any_double = F.lit(False)
     for t in TARGETS:

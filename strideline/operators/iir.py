@@ -10,10 +10,11 @@ loop per sample.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 
+_RESPONSES: dict[tuple, np.ndarray] = {}
+
 
 def butter_highpass_sections(cutoff_hz: float, rate_hz: float, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Second-order (and for odd orders one first-order) sections ``(b, a)``."""
@@ -48,9 +49,15 @@ def _run_section(b: np.ndarray, a: np.ndarray, x: np.ndarray) -> np.ndarray:
     return y
 
 
-@lru_cache(maxsize=8)
 def impulse_response(cutoff_hz: float, rate_hz: float, order: int, tolerance: float = 1e-18) -> np.ndarray:
-    """Impulse response of the cascade, cut where its tail is below ``tolerance``."""
+    """Impulse response of the cascade, cut where its tail is below ``tolerance`` (cached per process)."""
+    key = (cutoff_hz, rate_hz, order, tolerance)
+    if key not in _RESPONSES:
+        _RESPONSES[key] = _impulse_response(cutoff_hz, rate_hz, order, tolerance)
+    return _RESPONSES[key]
+
+
+def _impulse_response(cutoff_hz: float, rate_hz: float, order: int, tolerance: float) -> np.ndarray:
     sections = butter_highpass_sections(cutoff_hz, rate_hz, order)
     radius = 0.0
     for _, a in sections:

@@ -101,28 +101,45 @@ def scaled_vector(model: LinearModel) -> Column:
     return F.array(*[standardized(model, f) for f in FEATURE_NAMES])
 
 
-def _gradient_and_metrics(rows: DataFrame, w: list[float], b: float, label: str = "label"):
-    """One pass: gradient sums over train rows and loss/accuracy over train and val rows."""
+def _linear(w: list[float], b: float) -> Column:
     m = F.lit(b)
-    for i, f in enumerate(FEATURE_NAMES):
+    for i in range(len(w)):
         m = m + F.lit(w[i]) * F.col(f"z{i}")
-    p = sigmoid(m)
-    resid = p - F.col(label).cast("double")
+    return m
+
+
+def _gradient_and_metrics(rows: DataFrame, w: list[float], b: float, label: str = "label"):
+    """One pass: gradient sums over train rows and loss/accuracy over train and val rows.
+
+    The margin is computed once per row in its own projection, so the forty-one
+    gradient sums reference one column rather than forty-one copies of it.
+    """
+    d = len(FEATURE_NAMES)
+    z = [f"z{i}" for i in range(d)]
+    with_m = rows.select("split", label, *z, _linear(w, b).alias("_m"))
+    with_p = with_m.select(
+        "split", label, *z, sigmoid(F.col("_m")).alias("_p"), predicted_class(F.col("_m")).alias("_pred")
+    )
+    terms = with_p.select(
+        F.col("split"),
+        (F.col("_p") - F.col(label).cast("double")).alias("_r"),
+        true_class_log_loss(F.col(label), F.col("_p")).alias("_loss"),
+        (F.col("_pred") == F.col(label)).cast("double").alias("_ok"),
+        *z,
+    )
     is_train = F.col("split") == "train"
     is_val = F.col("split") == "val"
-    loss = true_class_log_loss(F.col(label), p)
-    correct = (predicted_class(m) == F.col(label)).cast("double")
-    aggs = [F.sum(F.when(is_train, resid * F.col(f"z{i}"))).alias(f"g{i}") for i in range(len(FEATURE_NAMES))]
+    aggs = [F.sum(F.when(is_train, F.col("_r") * F.col(z[i]))).alias(f"g{i}") for i in range(d)]
     aggs += [
-        F.sum(F.when(is_train, resid)).alias("gb"),
+        F.sum(F.when(is_train, F.col("_r"))).alias("gb"),
         F.sum(F.when(is_train, 1)).alias("n_train"),
         F.sum(F.when(is_val, 1)).alias("n_val"),
-        F.avg(F.when(is_train, loss)).alias("train_loss"),
-        F.avg(F.when(is_val, loss)).alias("val_loss"),
-        F.avg(F.when(is_train, correct)).alias("train_acc"),
-        F.avg(F.when(is_val, correct)).alias("val_acc"),
+        F.avg(F.when(is_train, F.col("_loss"))).alias("train_loss"),
+        F.avg(F.when(is_val, F.col("_loss"))).alias("val_loss"),
+        F.avg(F.when(is_train, F.col("_ok"))).alias("train_acc"),
+        F.avg(F.when(is_val, F.col("_ok"))).alias("val_acc"),
     ]
-    return rows.agg(*aggs).collect()[0]
+    return terms.agg(*aggs).collect()[0]
 
 
 def standardized_rows(features: DataFrame, means, scales, label: str = "label") -> DataFrame:
@@ -140,7 +157,14 @@ def training_history(
     epochs take E + 1 passes.  The objective is mean log loss plus
     (reg / 2) * |w|^2 with an unpenalised intercept.
     """
-    rows = standardized_rows(features.where(F.col("split").isin("train", "val")), means, scales)
+    rows = standardized_rows(features.where(F.col("split").isin("train", "val")), means, scales).persist()
+    try:
+        return _descend(rows, params)
+    finally:
+        rows.unpersist()
+
+
+def _descend(rows: DataFrame, params: ModelParams):
     d = len(FEATURE_NAMES)
     w = [0.0] * d
     b = 0.0
@@ -170,10 +194,10 @@ def training_history(
 def objective_gradient(features: DataFrame, model: LinearModel, reg_param: float) -> list[float]:
     """Gradient of the training objective at ``model`` over train rows (last entry: intercept)."""
     rows = standardized_rows(features, model.mean, model.scale)
-    m = F.lit(model.intercept)
-    for i in range(len(FEATURE_NAMES)):
-        m = m + F.lit(model.weight[i]) * F.col(f"z{i}")
-    resid = sigmoid(m) - F.col("label").cast("double")
+    z = [f"z{i}" for i in range(len(FEATURE_NAMES))]
+    rows = rows.select("label", *z, _linear(list(model.weight), model.intercept).alias("_m"))
+    rows = rows.select("label", *z, sigmoid(F.col("_m")).alias("_p"))
+    resid = F.col("_p") - F.col("label").cast("double")
     r = rows.agg(
         *[F.avg(resid * F.col(f"z{i}")).alias(f"g{i}") for i in range(len(FEATURE_NAMES))],
         F.avg(resid).alias("gb"),
@@ -210,7 +234,11 @@ def train_logistic(train: DataFrame, params: ModelParams = DEFAULT_MODEL) -> tup
         tol=params.tol,
         family="binomial",
     )
-    fitted = lr.fit(data)
+    data = data.persist()
+    try:
+        fitted = lr.fit(data)
+    finally:
+        data.unpersist()
     model = LinearModel(
         FEATURE_NAMES, means, scales, tuple(float(v) for v in fitted.coefficients.toArray()), float(fitted.intercept)
     )
