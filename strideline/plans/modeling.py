@@ -288,3 +288,12 @@ def member_holdout_evaluation(spark: SparkSession, tables_dir: str, parallelism:
         "member string, windows bigint, correct bigint, accuracy double",
     )
 
+
+
+# Reference SQL (DuckDB dialect, input tables as views): the deployed model version.
+
+LATEST_MODEL_SQL = r"""
+SELECT DISTINCT position, feature, mean, scale, weight, intercept
+FROM model_weights
+WHERE model_id = (SELECT model_id FROM model_weights ORDER BY created_at DESC, model_id DESC LIMIT 1)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strideline.operators.median import exact_medians
 from strideline.operators.ordered import GROUP, attach_halo, home_rows
-from strideline.plans import classify, training
+from strideline.plans import classify, signals, training
 from strideline.plans.workspace import workspace_for
 
 KEY = list(training.KEY)
@@ -106,3 +106,60 @@ def estimate_sample_rate(spark: SparkSession, tables_dir: str, nominal_hz: float
         rate.alias("rate_hz"),
         (rate.isNull() | (F.abs(rate - F.lit(nominal_hz)) > F.lit(tolerance_hz))).alias("off_rate"),
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views) for the reports with an exact result.
+
+LINE_DELIVERIES_SQL = r"""
+SELECT recording_id, count(*) AS delivered, count(DISTINCT row_no) AS lines,
+       count(*) - count(DISTINCT row_no) AS repeated
+FROM readings GROUP BY recording_id
+"""
+
+RECORDING_QUALITY_SQL = rf"""
+WITH s AS (
+    SELECT *, lag(time) OVER (PARTITION BY member, recording ORDER BY seq) AS prev_time
+    FROM ({signals.CURRENT_CORPUS_SAMPLES_SQL})
+)
+SELECT member, recording, count(*) AS samples,
+       count(*) FILTER (WHERE time IS NULL) AS missing_time,
+       count(*) FILTER (WHERE ax IS NULL) AS missing_ax,
+       count(*) FILTER (WHERE ay IS NULL) AS missing_ay,
+       count(*) FILTER (WHERE az IS NULL) AS missing_az,
+       count(*) FILTER (WHERE time = prev_time) AS repeated_time,
+       count(*) FILTER (WHERE time < prev_time) AS backward_time,
+       count(ax) = 0 OR count(ay) = 0 OR count(az) = 0 AS empty_axis
+FROM s GROUP BY member, recording
+"""
+
+DEVICE_COMPLETENESS_SQL = rf"""
+WITH files AS ({signals.CURRENT_CORPUS_FILES_SQL}),
+per_recording AS (
+    SELECT member, recording, count(*) AS samples,
+           count(*) FILTER (WHERE ax IS NULL) + count(*) FILTER (WHERE ay IS NULL)
+           + count(*) FILTER (WHERE az IS NULL) AS missing,
+           count(ax) = 0 OR count(ay) = 0 OR count(az) = 0 AS empty
+    FROM ({signals.CURRENT_CORPUS_SAMPLES_SQL}) GROUP BY member, recording
+)
+SELECT f.device, count(*) AS recordings, sum(samples) AS samples, sum(missing) AS missing_values,
+       sum(missing) / (3.0 * sum(samples)) AS missing_share, count(*) FILTER (WHERE empty) AS empty_axis_recordings
+FROM per_recording p JOIN files f ON f.member = p.member AND f.recording = p.recording AND f.reason IS NULL
+GROUP BY f.device
+"""
+
+SAMPLE_RATE_SQL = rf"""
+WITH s AS (
+    SELECT member, recording, seq, time,
+           lag(time) OVER (PARTITION BY member, recording ORDER BY seq) AS prev_time,
+           lag(seq) OVER (PARTITION BY member, recording ORDER BY seq) AS prev_seq
+    FROM ({signals.CURRENT_CORPUS_SAMPLES_SQL})
+), steps AS (
+    SELECT member, recording, time - prev_time AS step FROM s
+    WHERE time IS NOT NULL AND prev_time IS NOT NULL AND seq - prev_seq = 1 AND time - prev_time > 0
+), keys AS (SELECT DISTINCT member, recording FROM s),
+agg AS (SELECT member, recording, count(*) AS steps, median(step) AS step_median FROM steps GROUP BY ALL)
+SELECT k.member, k.recording, coalesce(a.steps, 0) AS steps, a.step_median,
+       1.0 / a.step_median AS rate_hz,
+       a.step_median IS NULL OR abs(1.0 / a.step_median - 100) > 5 AS off_rate
+FROM keys k LEFT JOIN agg a USING (member, recording)
+"""

@@ -223,3 +223,121 @@ def approx_feature_quantiles(
     z = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("value"))
     return agg.select("feature", F.explode(z).alias("z")).select("feature", "z.q", "z.value")
 
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the exact result
+# of the corpus queries above; the test suite compares the Spark jobs with it.
+
+CURRENT_CORPUS_FILES_SQL = r"""
+WITH corpus AS (
+    SELECT *, regexp_extract(file_path, '^rawData/([^/]+)/([^/]+)$', 1) AS member,
+           regexp_extract(file_path, '([^/]*)$', 1) AS file_name
+    FROM recordings
+    WHERE regexp_matches(file_path, '^rawData/[^/]+/[^/]+$') AND ends_with(file_path, '.csv')
+), current_version AS (
+    SELECT * FROM corpus
+    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY received_at DESC, recording_id DESC) = 1
+), checked AS (
+    SELECT *, replace(file_name, '.csv', '') AS recording,
+           list_contains(string_split(header, ','), 'Time (s)')
+           AND list_contains(string_split(header, ','), 'Acceleration x (m/s^2)')
+           AND list_contains(string_split(header, ','), 'Acceleration y (m/s^2)')
+           AND list_contains(string_split(header, ','), 'Acceleration z (m/s^2)') AS has_columns
+    FROM current_version
+)
+SELECT recording_id, file_path, member, recording, device,
+       CASE WHEN NOT has_columns THEN 'missing_columns'
+            WHEN count(*) FILTER (WHERE has_columns) OVER (PARTITION BY member, recording) > 1 THEN 'duplicate_name'
+       END AS reason
+FROM checked
+"""
+
+CURRENT_CORPUS_SAMPLES_SQL = rf"""
+WITH files AS ({CURRENT_CORPUS_FILES_SQL}),
+lines AS (SELECT DISTINCT ON (recording_id, row_no) * FROM readings)
+SELECT f.member, f.recording, l.row_no AS seq,
+       CASE WHEN isnan(l.time) THEN NULL ELSE l.time END AS time,
+       CASE WHEN isnan(l.ax) THEN NULL ELSE l.ax END AS ax,
+       CASE WHEN isnan(l.ay) THEN NULL ELSE l.ay END AS ay,
+       CASE WHEN isnan(l.az) THEN NULL ELSE l.az END AS az
+FROM lines l JOIN files f USING (recording_id)
+WHERE f.reason IS NULL
+"""
+
+RECEIVED_FILE_NAMES_SQL = r"""
+SELECT recording_id,
+       CASE WHEN regexp_matches(file_path, '^rawData/[^/]+/[^/]+$')
+            THEN regexp_extract(file_path, '^rawData/([^/]+)/', 1) END AS member,
+       replace(regexp_extract(file_path, '([^/]*)$', 1), '.csv', '') AS recording,
+       regexp_matches(file_path, '^rawData/[^/]+/[^/]+$') AND ends_with(file_path, '.csv') AS is_corpus,
+       regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.[^.]*$', '') || '_labelled.csv' AS export_name
+FROM recordings
+"""
+
+TRAINING_HEADER_POSITIONS_SQL = r"""
+WITH current_version AS (
+    SELECT * FROM recordings
+    WHERE regexp_matches(file_path, '^rawData/[^/]+/[^/]+$') AND ends_with(file_path, '.csv')
+    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY received_at DESC, recording_id DESC) = 1
+), named AS (SELECT recording_id, string_split(header, ',') AS names FROM current_version)
+SELECT recording_id,
+       CAST(list_position(names, 'Time (s)') - 1 AS INTEGER) AS time_col,
+       CAST(list_position(names, 'Acceleration x (m/s^2)') - 1 AS INTEGER) AS ax_col,
+       CAST(list_position(names, 'Acceleration y (m/s^2)') - 1 AS INTEGER) AS ay_col,
+       CAST(list_position(names, 'Acceleration z (m/s^2)') - 1 AS INTEGER) AS az_col,
+       list_position(names, 'Time (s)') IS NOT NULL AND list_position(names, 'Acceleration x (m/s^2)') IS NOT NULL
+       AND list_position(names, 'Acceleration y (m/s^2)') IS NOT NULL
+       AND list_position(names, 'Acceleration z (m/s^2)') IS NOT NULL AS accepted,
+       CAST(len(list_filter(names, lambda x: x NOT IN ('Time (s)', 'Acceleration x (m/s^2)', 'Acceleration y (m/s^2)',
+                                                  'Acceleration z (m/s^2)'))) AS INTEGER) AS extra_columns
+FROM named
+"""
+
+RECORDING_CLASSES_SQL = rf"""
+SELECT DISTINCT member, recording,
+       CASE WHEN contains(lower(recording), 'walk') THEN 0 WHEN contains(lower(recording), 'jump') THEN 1 END AS label
+FROM ({CURRENT_CORPUS_SAMPLES_SQL})
+"""
+
+GAP_FILLED_SAMPLES_SQL = rf"""
+SELECT member, recording, seq,
+       coalesce(time, last_value(time IGNORE NULLS) OVER run, first_value(time IGNORE NULLS) OVER whole) AS time,
+       coalesce(ax, last_value(ax IGNORE NULLS) OVER run, first_value(ax IGNORE NULLS) OVER whole) AS ax,
+       coalesce(ay, last_value(ay IGNORE NULLS) OVER run, first_value(ay IGNORE NULLS) OVER whole) AS ay,
+       coalesce(az, last_value(az IGNORE NULLS) OVER run, first_value(az IGNORE NULLS) OVER whole) AS az
+FROM ({CURRENT_CORPUS_SAMPLES_SQL})
+WINDOW run AS (PARTITION BY member, recording ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       whole AS (PARTITION BY member, recording ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+SMOOTHED_SAMPLES_SQL = rf"""
+WITH centred AS (
+    SELECT member, recording, seq, time,
+           CASE WHEN count(*) OVER k = 5 THEN avg(ax) OVER k END AS ax,
+           CASE WHEN count(*) OVER k = 5 THEN avg(ay) OVER k END AS ay,
+           CASE WHEN count(*) OVER k = 5 THEN avg(az) OVER k END AS az
+    FROM ({GAP_FILLED_SAMPLES_SQL})
+    WINDOW k AS (PARTITION BY member, recording ORDER BY seq ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
+)
+SELECT member, recording, seq, time,
+       coalesce(ax, last_value(ax IGNORE NULLS) OVER back, first_value(ax IGNORE NULLS) OVER ahead) AS ax,
+       coalesce(ay, last_value(ay IGNORE NULLS) OVER back, first_value(ay IGNORE NULLS) OVER ahead) AS ay,
+       coalesce(az, last_value(az IGNORE NULLS) OVER back, first_value(az IGNORE NULLS) OVER ahead) AS az
+FROM centred
+WINDOW back AS (PARTITION BY member, recording ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+       ahead AS (PARTITION BY member, recording ORDER BY seq ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+"""
+
+RECORDING_SHAPES_SQL = rf"""
+SELECT member, recording, count(*) AS rows, 4 AS columns, count(*) * 4 * 8 / 1024.0 AS size_kb,
+       arg_max(time, seq) - arg_min(time, seq) AS duration_s
+FROM ({CURRENT_CORPUS_SAMPLES_SQL})
+GROUP BY member, recording
+"""
+
+PREVIEW_RECORDINGS_SQL = rf"""
+SELECT member, recording, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT member, recording, row_number() OVER (PARTITION BY member ORDER BY CAST(recording AS BLOB)) AS rank
+    FROM (SELECT DISTINCT member, recording FROM ({CURRENT_CORPUS_SAMPLES_SQL}))
+) WHERE rank <= 6
+"""

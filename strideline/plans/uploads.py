@@ -181,3 +181,65 @@ def late_arrivals(spark: SparkSession, tables_dir: str, days: float = 2.0) -> Da
     rec = delayed(ws.table("recordings"), "recording", "recording_id", "received_at")
     upl = delayed(ws.table("uploads"), "upload", "upload_id", "submitted_at")
     return rec.unionByName(upl)
+
+
+# Reference SQL (DuckDB dialect, input tables as views) for the upload queries with an exact result.
+
+_ALIAS_TARGET = r"""CASE
+        WHEN contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'time') THEN 'time'
+        WHEN contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'acceleration x')
+          OR contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'accel x')
+          OR lower(regexp_replace(x, '^\s+|\s+$', '', 'g')) = 'ax' THEN 'ax'
+        WHEN contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'acceleration y')
+          OR contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'accel y')
+          OR lower(regexp_replace(x, '^\s+|\s+$', '', 'g')) = 'ay' THEN 'ay'
+        WHEN contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'acceleration z')
+          OR contains(lower(regexp_replace(x, '^\s+|\s+$', '', 'g')), 'accel z')
+          OR lower(regexp_replace(x, '^\s+|\s+$', '', 'g')) = 'az' THEN 'az'
+    END"""
+
+HEADER_RESOLUTION_SQL = rf"""
+WITH t AS (
+    SELECT upload_id, list_transform(string_split(line, ','), lambda x: {_ALIAS_TARGET}) AS targets
+    FROM upload_lines WHERE line_no = 0
+), c AS (
+    SELECT upload_id, targets,
+           len(list_filter(targets, lambda x: x = 'time')) AS n_time, len(list_filter(targets, lambda x: x = 'ax')) AS n_ax,
+           len(list_filter(targets, lambda x: x = 'ay')) AS n_ay, len(list_filter(targets, lambda x: x = 'az')) AS n_az
+    FROM t
+)
+SELECT upload_id,
+       CASE WHEN n_time = 0 OR n_ax = 0 OR n_ay = 0 OR n_az = 0 THEN 'missing'
+            WHEN n_time > 1 OR n_ax > 1 OR n_ay > 1 OR n_az > 1 THEN 'ambiguous' ELSE 'ok' END AS status,
+       CAST(list_position(targets, 'time') - 1 AS INTEGER) AS time_col,
+       CAST(list_position(targets, 'ax') - 1 AS INTEGER) AS ax_col,
+       CAST(list_position(targets, 'ay') - 1 AS INTEGER) AS ay_col,
+       CAST(list_position(targets, 'az') - 1 AS INTEGER) AS az_col,
+       list_filter(['time', 'ax', 'ay', 'az'],
+                   lambda g: (CASE g WHEN 'time' THEN n_time WHEN 'ax' THEN n_ax WHEN 'ay' THEN n_ay ELSE n_az END) = 0)
+           AS missing
+FROM c
+"""
+
+HEADER_LAYOUTS_SQL = rf"""
+WITH h AS (
+    SELECT l.upload_id, u.app_version,
+           array_to_string(list_transform(string_split(l.line, ','),
+                                          lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))), ',') AS layout
+    FROM upload_lines l LEFT JOIN uploads u USING (upload_id) WHERE l.line_no = 0
+)
+SELECT h.layout, any_value(r.status) AS status, count(*) AS uploads,
+       list_sort(list_distinct(list(h.app_version))) AS app_versions
+FROM h JOIN ({HEADER_RESOLUTION_SQL}) r USING (upload_id)
+GROUP BY h.layout
+"""
+
+LATE_ARRIVALS_SQL = r"""
+SELECT 'recording' AS source, recording_id AS id, recorded_at, received_at AS arrived_at,
+       (epoch_us(received_at) - epoch_us(recorded_at)) / 3.6e9 AS delay_hours
+FROM recordings WHERE epoch_us(received_at) - epoch_us(recorded_at) > 172800000000
+UNION ALL
+SELECT 'upload', upload_id, recorded_at, submitted_at,
+       (epoch_us(submitted_at) - epoch_us(recorded_at)) / 3.6e9
+FROM uploads WHERE epoch_us(submitted_at) - epoch_us(recorded_at) > 172800000000
+"""
