@@ -31,6 +31,7 @@ from strideline.operators.ordered import (
     block_summary,
     fill_in_groups,
     group_means,
+    join_group_table,
     smooth_in_groups,
 )
 
@@ -81,10 +82,16 @@ def _ship_by_value() -> None:
 def highpass_in_groups(
     gdf: DataFrame, keys: Sequence[str], seq: str, cols: Sequence[str], params: SignalParams
 ) -> DataFrame:
-    """Filter block groups that already carry halo rows and ``_mean_<c>`` columns."""
+    """Filter block groups that already carry halo rows and ``_mean_<c>`` columns.
+
+    The groups carry the means of ``time`` as well as of the axes.  The means
+    come from a second branch over the same smoothed groups; when both branches
+    read the same columns, adaptive execution runs the shuffle of the samples
+    once and reuses it for both.
+    """
     _ship_by_value()
     schema = _output_schema(gdf, keys, seq, cols)
-    needed = [*keys, GROUP, HOME, seq, "time", *cols, *[f"_mean_{c}" for c in cols]]
+    needed = [*keys, GROUP, HOME, seq, "time", *cols, "_mean_time", *[f"_mean_{c}" for c in cols]]
     return gdf.select(*needed).groupBy(*keys, GROUP).applyInPandas(_group_filter(keys, seq, cols, params), schema)
 
 
@@ -100,8 +107,8 @@ def highpass(
     Input rows are smoothed samples of recordings that are long enough to filter
     and have no all-NULL axis.  ``time`` passes through unchanged.
     """
-    gdf = attach_halo(df.select(*keys, seq, "time", *cols), seq, params.block_samples, params.halo_samples)
-    gdf = gdf.join(group_means(gdf, keys, cols), [*keys, GROUP])
+    gdf = attach_halo(df.select(*keys, seq, "time", *cols), keys, seq, params.block_samples, params.halo_samples)
+    gdf = join_group_table(gdf, group_means(gdf, keys, ("time", *cols)), keys)
     return highpass_in_groups(gdf, keys, seq, cols, params)
 
 
@@ -146,10 +153,10 @@ def preprocess(
     carry = summary.where(F.col("_reason").isNull()).select(
         *keys, GROUP, *[f"_carry_{c}" for c in SIGNAL_COLUMNS], *[f"_head_{c}" for c in SIGNAL_COLUMNS]
     )
-    gdf = attach_halo(df.select(*keys, seq, *SIGNAL_COLUMNS), seq, params.block_samples, halo)
-    gdf = gdf.join(carry, [*keys, GROUP])
+    gdf = attach_halo(df.select(*keys, seq, *SIGNAL_COLUMNS), keys, seq, params.block_samples, halo)
+    gdf = join_group_table(gdf, carry, keys)
     gdf = fill_in_groups(gdf, keys, seq, SIGNAL_COLUMNS)
     gdf = gdf.select(*keys, GROUP, HOME, seq, *SIGNAL_COLUMNS)
     gdf = smooth_in_groups(gdf, keys, seq, AXES, params.smoothing_width)
-    gdf = gdf.join(group_means(gdf, keys, AXES), [*keys, GROUP])
+    gdf = join_group_table(gdf, group_means(gdf, keys, SIGNAL_COLUMNS), keys)
     return highpass_in_groups(gdf, keys, seq, AXES, params), rejected

@@ -37,17 +37,21 @@ def _block(seq: str, block_samples: int) -> Column:
     return F.expr(f"`{seq}` div {int(block_samples)}")
 
 
-def attach_halo(df: DataFrame, seq: str, block_samples: int, halo: int) -> DataFrame:
+def attach_halo(df: DataFrame, keys: Sequence[str], seq: str, block_samples: int, halo: int) -> DataFrame:
     """Assign each row to its block group and copy boundary rows to the neighbours.
 
     Adds ``_group`` (the block whose work the row takes part in) and ``_home``
-    (true for the row's own block, false for a copy lent to a neighbour).
+    (true for the row's own block, false for a copy lent to a neighbour), and
+    hash-partitions the rows on ``(keys, _group)``.  The explicit partitioning
+    matters: a layout clustered on ``keys`` alone would also satisfy the later
+    windows and grouped functions, and would put every block of a long
+    recording into one task.
     """
     if halo >= block_samples:
         raise ValueError("the halo must be shorter than a block")
     blk = _block(seq, block_samples)
     if halo <= 0:
-        return df.withColumn(GROUP, blk).withColumn(HOME, F.lit(True))
+        return df.withColumn(GROUP, blk).withColumn(HOME, F.lit(True)).repartition(*keys, GROUP)
     pos = F.col(seq) - blk * F.lit(block_samples)
     copies = F.filter(
         F.array(
@@ -62,9 +66,20 @@ def attach_halo(df: DataFrame, seq: str, block_samples: int, halo: int) -> DataF
         .withColumn(GROUP, F.col("_copy.g"))
         .withColumn(HOME, F.col("_copy.h"))
         .drop("_copy")
+        .repartition(*keys, GROUP)
     )
 
 
+def join_group_table(gdf: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a per-block table to block groups without moving the block groups.
+
+    The per-block table is the build side of a hash join (broadcast by adaptive
+    execution when it is small), so the samples keep their ``(keys, _group)``
+    partitioning whatever the planner estimates for either side.
+    """
+    return gdf.join(table.hint("shuffle_hash"), [*keys, GROUP])
+
+
 def block_summary(
     df: DataFrame,
     keys: Sequence[str],
@@ -191,7 +206,7 @@ def fill_missing(
     """
     carry = block_summary(df, keys, seq, cols, (), params, halo=0)
     carry = carry.select(*keys, GROUP, *[f"_carry_{c}" for c in cols], *[f"_head_{c}" for c in cols])
-    gdf = attach_halo(df, seq, params.block_samples, 0).join(carry, [*keys, GROUP])
+    gdf = join_group_table(attach_halo(df, keys, seq, params.block_samples, 0), carry, keys)
     filled = fill_in_groups(gdf, keys, seq, cols)
     return filled.select(*df.columns)
 
@@ -206,5 +221,5 @@ def moving_average(
     """Centred moving average of ``cols`` with edge copying (see :func:`smooth_in_groups`)."""
     width = params.smoothing_width
     halo = max(width // 2, (width - 1) // 2)
-    gdf = attach_halo(df, seq, params.block_samples, halo)
+    gdf = attach_halo(df, keys, seq, params.block_samples, halo)
     return home_rows(smooth_in_groups(gdf, keys, seq, cols, width)).select(*df.columns)

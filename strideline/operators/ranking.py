@@ -88,6 +88,6 @@ def rank_in_blocks(
     counts = with_blk.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    joined = with_blk.join(offsets, [*keys, "_blk"])
+    joined = with_blk.repartition(*keys, "_blk").join(offsets.hint("shuffle_hash"), [*keys, "_blk"])
     inner = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order_col)) - 1
     return joined.withColumn(out, (F.col("_off") + inner).cast("long")).drop("_blk", "_off")

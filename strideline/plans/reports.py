@@ -40,7 +40,7 @@ def _with_previous_time(raw: DataFrame, block_samples: int) -> DataFrame:
     The last sample of each block is lent to the next block, so the lag runs in
     bounded block groups rather than over a whole recording.
     """
-    gdf = attach_halo(raw, "seq", block_samples, 1)
+    gdf = attach_halo(raw, KEY, "seq", block_samples, 1)
     w = Window.partitionBy(*KEY, GROUP).orderBy("seq")
     gdf = gdf.withColumn("prev_time", F.lag("time").over(w)).withColumn("prev_seq", F.lag("seq").over(w))
     return home_rows(gdf)
