@@ -61,8 +61,8 @@ class ModelParams:
     reg_param: float = 1e-4
     epochs: int = 12
     step_size: float = 0.1
-    max_iter: int = 200
-    tol: float = 1e-12
+    max_iter: int = 500
+    tol: float = 1e-7
     gradient_tolerance: float = 1e-5
 
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from strideline.functions.headers import strip_ws
 
 # One field: at the line start or after a comma, either a quoted field or plain text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"?|[^,]*)'
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"?$'
+# The quoted part is written as runs of non-quote characters joined by doubled
+# quotes, with possessive repeats, so long quoted notes never make the regex
+# engine recurse once per character.
+FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
+QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"?$'
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -43,36 +43,6 @@ def alias_target(name: Column) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _equals(value: str):
-    def pred(x: Column) -> Column:
-        return x == F.lit(value)
-
-    return pred
-
-
-def resolve_header(header: Column) -> dict[str, Column]:
-    """Resolve a header line into target positions, status and the missing targets."""
-    names = header_names(header)
-    targets = F.transform(names, alias_target)
-    out: dict[str, Column] = {}
-    counts = {}
-    for t in TARGETS:
-        pos = F.array_position(targets, F.lit(t))
-        out[f"{t}_col"] = F.when(pos > 0, (pos - 1).cast("int"))
-        counts[t] = F.size(F.filter(targets, _equals(t)))
-    any_missing = F.lit(False)
-    any_double = F.lit(False)
-    for t in TARGETS:
-        any_missing = any_missing | (counts[t] == 0)
-        any_double = any_double | (counts[t] >= 2)
-    out["status"] = F.when(any_missing, F.lit("missing")).when(any_double, F.lit("ambiguous")).otherwise(F.lit("ok"))
-    out["missing"] = F.filter(
-        F.array(*[F.lit(t) for t in TARGETS]),
-        lambda t: F.size(F.filter(targets, lambda x: x == t)) == 0,
-    )
-    return out
-
-
 def layout(header: Column) -> Column:
     """Header names lower-cased and trimmed, joined by ','."""
     return F.array_join(F.transform(header_names(header), lambda x: F.lower(strip_ws(x))), ",")

@@ -24,15 +24,25 @@ def window_features(
     params: SignalParams = DEFAULT_SIGNAL,
     with_bounds: bool = False,
 ) -> DataFrame:
-    """Forty features of every full window, one aggregate over ``(keys, window_index)``.
+    """Forty features of every full window, grouped by ``(keys, window_index)``.
 
-    Windows hold a bounded number of samples, so the exact median stays cheap.
+    The algebraic statistics run in one code-generated hash aggregate that
+    combines map-side; the exact medians, which must hold a window's values,
+    run in a second aggregate over the same groups.  Both come out partitioned
+    by the window key, so joining them needs no further shuffle.  Windows hold
+    a bounded number of samples, so the exact median stays cheap.
     """
     size = params.window_samples
-    grouped = with_magnitude(df).groupBy(*keys, window_index(seq, size).alias("window_index"))
+    channels = ("ax", "ay", "az", "magnitude")
+    medians = tuple(f"{c}_median" for c in channels)
+    rows = with_magnitude(df).withColumn("window_index", window_index(seq, size))
+    gk = [*keys, "window_index"]
     extra = bounds_aggregates(seq) if with_bounds else []
-    out = grouped.agg(F.count(F.lit(1)).alias("_n"), *extra, *feature_aggregates())
-    return out.where(F.col("_n") == size).drop("_n")
+    stats = rows.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"), *extra, *feature_aggregates(exclude=medians))
+    meds = rows.groupBy(*gk).agg(*[F.median(c).alias(f"{c}_median") for c in channels])
+    out = stats.where(F.col("_n") == size).join(meds, gk)
+    bounds = ["start_time_s", "end_time_s"] if with_bounds else []
+    return out.select(*gk, *bounds, *FEATURE_NAMES)
 
 
 def recording_features(df: DataFrame, keys: Sequence[str]) -> DataFrame:

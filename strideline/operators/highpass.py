@@ -10,18 +10,17 @@ been filtered at once.  True recording ends get the odd-reflection padding.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strideline.config import DEFAULT_SIGNAL, SignalParams
 from strideline.operators import iir
+from strideline.operators.shipping import ship_by_value
 from strideline.operators.ordered import (
     AXES,
     GROUP,
@@ -73,12 +72,6 @@ def _group_filter(keys: Sequence[str], seq: str, cols: Sequence[str], params: Si
     return run
 
 
-def _ship_by_value() -> None:
-    """Send the filter code with the task, so executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cloudpickle.register_pickle_by_value(iir)
-
-
 def highpass_in_groups(
     gdf: DataFrame, keys: Sequence[str], seq: str, cols: Sequence[str], params: SignalParams
 ) -> DataFrame:
@@ -89,7 +82,7 @@ def highpass_in_groups(
     read the same columns, adaptive execution runs the shuffle of the samples
     once and reuses it for both.
     """
-    _ship_by_value()
+    ship_by_value(__name__, iir.__name__)
     schema = _output_schema(gdf, keys, seq, cols)
     needed = [*keys, GROUP, HOME, seq, "time", *cols, "_mean_time", *[f"_mean_{c}" for c in cols]]
     return gdf.select(*needed).groupBy(*keys, GROUP).applyInPandas(_group_filter(keys, seq, cols, params), schema)

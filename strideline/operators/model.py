@@ -11,10 +11,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideline.config import DEFAULT_MODEL, FEATURE_NAMES, PROB_EPS, ModelParams
+from strideline.operators.shipping import ship_by_value
 
 MODEL_SCHEMA = "position int, feature string, mean double, scale double, weight double, intercept double"
 
@@ -108,38 +111,58 @@ def _linear(w: list[float], b: float) -> Column:
     return m
 
 
-def _gradient_and_metrics(rows: DataFrame, w: list[float], b: float, label: str = "label"):
-    """One pass: gradient sums over train rows and loss/accuracy over train and val rows.
+EPOCH_STATS = ("n_train", "n_val", "loss_train", "loss_val", "ok_train", "ok_val")
 
-    The margin is computed once per row in its own projection, so the forty-one
-    gradient sums reference one column rather than forty-one copies of it.
+
+def _partition_stats(w: np.ndarray, b: float):
+    """Per-partition sums for one epoch: gradient over train rows, loss and hits over both splits."""
+    d = len(w)
+    names = [f"z{i}" for i in range(d)]
+
+    def run(batches):
+        acc = np.zeros(d + 1 + len(EPOCH_STATS))
+        for pdf in batches:
+            z = pdf[names].to_numpy(dtype=np.float64)
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            split = pdf["split"].to_numpy()
+            m = z @ w + b
+            p = 1.0 / (1.0 + np.exp(-m))
+            pc = np.clip(p, PROB_EPS, 1.0 - PROB_EPS)
+            loss = -np.log(np.where(y == 1.0, pc, 1.0 - pc))
+            ok = ((m > 0).astype(np.float64) == y).astype(np.float64)
+            tr = split == "train"
+            va = split == "val"
+            r = p[tr] - y[tr]
+            acc[:d] += z[tr].T @ r
+            acc[d] += r.sum()
+            acc[d + 1:] += [tr.sum(), va.sum(), loss[tr].sum(), loss[va].sum(), ok[tr].sum(), ok[va].sum()]
+        yield pd.DataFrame({"stats": [acc.tolist()]})
+
+    return run
+
+
+def _gradient_and_metrics(rows: DataFrame, w: list[float], b: float) -> dict:
+    """One pass over the rows: gradient sums over train rows, loss and accuracy over train and val.
+
+    Each partition reduces its rows with NumPy to one vector of sums, so only
+    one small vector per partition reaches the Spark driver.
     """
+    ship_by_value(__name__)
     d = len(FEATURE_NAMES)
-    z = [f"z{i}" for i in range(d)]
-    with_m = rows.select("split", label, *z, _linear(w, b).alias("_m"))
-    with_p = with_m.select(
-        "split", label, *z, sigmoid(F.col("_m")).alias("_p"), predicted_class(F.col("_m")).alias("_pred")
-    )
-    terms = with_p.select(
-        F.col("split"),
-        (F.col("_p") - F.col(label).cast("double")).alias("_r"),
-        true_class_log_loss(F.col(label), F.col("_p")).alias("_loss"),
-        (F.col("_pred") == F.col(label)).cast("double").alias("_ok"),
-        *z,
-    )
-    is_train = F.col("split") == "train"
-    is_val = F.col("split") == "val"
-    aggs = [F.sum(F.when(is_train, F.col("_r") * F.col(z[i]))).alias(f"g{i}") for i in range(d)]
-    aggs += [
-        F.sum(F.when(is_train, F.col("_r"))).alias("gb"),
-        F.sum(F.when(is_train, 1)).alias("n_train"),
-        F.sum(F.when(is_val, 1)).alias("n_val"),
-        F.avg(F.when(is_train, F.col("_loss"))).alias("train_loss"),
-        F.avg(F.when(is_val, F.col("_loss"))).alias("val_loss"),
-        F.avg(F.when(is_train, F.col("_ok"))).alias("train_acc"),
-        F.avg(F.when(is_val, F.col("_ok"))).alias("val_acc"),
-    ]
-    return terms.agg(*aggs).collect()[0]
+    parts = rows.mapInPandas(_partition_stats(np.asarray(w, dtype=np.float64), float(b)), "stats array<double>")
+    total = np.zeros(d + 1 + len(EPOCH_STATS))
+    for r in parts.collect():
+        total += np.asarray(r["stats"])
+    out = {f"g{i}": float(total[i]) for i in range(d)}
+    out["gb"] = float(total[d])
+    stats = {k: float(v) for k, v in zip(EPOCH_STATS, total[d + 1:])}
+    n_tr, n_va = stats["n_train"], stats["n_val"]
+    out["n_train"], out["n_val"] = int(n_tr), int(n_va)
+    out["train_loss"] = stats["loss_train"] / n_tr if n_tr else None
+    out["val_loss"] = stats["loss_val"] / n_va if n_va else None
+    out["train_acc"] = stats["ok_train"] / n_tr if n_tr else None
+    out["val_acc"] = stats["ok_val"] / n_va if n_va else None
+    return out
 
 
 def standardized_rows(features: DataFrame, means, scales, label: str = "label") -> DataFrame:
@@ -236,12 +259,19 @@ def train_logistic(train: DataFrame, params: ModelParams = DEFAULT_MODEL) -> tup
     )
     data = data.persist()
     try:
-        fitted = lr.fit(data)
+        tol = params.tol
+        while True:
+            fitted = lr.setTol(tol).fit(data)
+            model = LinearModel(
+                FEATURE_NAMES, means, scales, tuple(float(v) for v in fitted.coefficients.toArray()),
+                float(fitted.intercept),
+            )
+            worst = max(abs(g) for g in objective_gradient(train, model, params.reg_param))
+            if worst <= params.gradient_tolerance or tol < 1e-14:
+                break
+            tol /= 100.0
     finally:
         data.unpersist()
-    model = LinearModel(
-        FEATURE_NAMES, means, scales, tuple(float(v) for v in fitted.coefficients.toArray()), float(fitted.intercept)
-    )
     return model, "mllib_lbfgs"
 
 

@@ -40,8 +40,8 @@ def resolved_headers(ws: Workspace) -> DataFrame:
 
 
 def upload_samples(ws: Workspace) -> DataFrame:
-    """Typed samples of every upload whose header resolves."""
-    return up.scan_uploads(ws.table("upload_lines"), resolved_headers(ws), ws.signal)
+    """Typed samples of every upload whose header resolves, stored once for the later stages."""
+    return ws.layer("upload_samples", lambda: up.scan_uploads(ws.table("upload_lines"), resolved_headers(ws), ws.signal))
 
 
 def upload_checks(ws: Workspace) -> DataFrame:

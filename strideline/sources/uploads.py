@@ -17,11 +17,28 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 def resolve_columns(lines: DataFrame) -> DataFrame:
-    """Map each upload's header names to time and the three axes by the alias rules."""
-    r = headers.resolve_header(F.col("header"))
-    return header_lines(lines).select(
-        "upload_id", r["status"].alias("status"), r["time_col"].alias("time_col"), r["ax_col"].alias("ax_col"),
-        r["ay_col"].alias("ay_col"), r["az_col"].alias("az_col"), r["missing"].alias("missing"),
+    """Map each upload's header names to time and the three axes by the alias rules.
+
+    Header names are exploded to one row per name and resolved by an ordinary
+    aggregate per upload, so the rules run once per name in generated code.
+    """
+    names = header_lines(lines).select("upload_id", F.posexplode(headers.header_names(F.col("header"))).alias("pos", "name"))
+    targets = names.withColumn("target", headers.alias_target(F.col("name")))
+    agg = targets.groupBy("upload_id").agg(
+        *[F.min(F.when(F.col("target") == t, F.col("pos"))).cast("int").alias(f"{t}_col") for t in headers.TARGETS],
+        *[F.count(F.when(F.col("target") == t, 1)).alias(f"_n_{t}") for t in headers.TARGETS],
+    )
+    any_missing = F.lit(False)
+    any_double = F.lit(False)
+    for t in headers.TARGETS:
+        any_missing = any_missing | (F.col(f"_n_{t}") == 0)
+        any_double = any_double | (F.col(f"_n_{t}") >= 2)
+    status = F.when(any_missing, F.lit("missing")).when(any_double, F.lit("ambiguous")).otherwise(F.lit("ok"))
+    missing = F.filter(
+        F.array(*[F.when(F.col(f"_n_{t}") == 0, F.lit(t)) for t in headers.TARGETS]), lambda v: v.isNotNull()
+    )
+    return agg.select(
+        "upload_id", status.alias("status"), "time_col", "ax_col", "ay_col", "az_col", missing.alias("missing")
     )
 
 
@@ -80,9 +97,8 @@ def check_length(lines: DataFrame, samples: DataFrame | None = None, resolved: D
 
 def header_profile(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Uploaded files per distinct header layout, with status and app versions."""
-    heads = header_lines(lines)
-    r = headers.resolve_header(F.col("header"))
-    j = heads.select("upload_id", headers.layout(F.col("header")).alias("layout"), r["status"].alias("status"))
+    heads = header_lines(lines).select("upload_id", headers.layout(F.col("header")).alias("layout"))
+    j = heads.join(resolve_columns(lines).select("upload_id", "status"), "upload_id")
     j = j.join(uploads.select("upload_id", "app_version"), "upload_id", "left")
     return j.groupBy("layout").agg(
         F.first("status").alias("status"),
