@@ -341,3 +341,26 @@ SELECT member, recording, CAST(rank AS INTEGER) AS rank FROM (
     FROM (SELECT DISTINCT member, recording FROM ({CURRENT_CORPUS_SAMPLES_SQL}))
 ) WHERE rank <= 6
 """
+
+# Window features over a table ``preprocessed`` holding the preprocessed layer (DuckDB dialect).
+# DuckDB's skewness and kurtosis are sample estimators; these are the population moments.
+WINDOW_FEATURES_SQL = r"""
+WITH s AS (
+    SELECT member, recording, seq // 500 AS window_index, ax, ay, az,
+           sqrt(ax * ax + ay * ay + az * az) AS magnitude
+    FROM preprocessed
+), long AS (
+    SELECT member, recording, window_index, 'ax' AS channel, ax AS v FROM s
+    UNION ALL SELECT member, recording, window_index, 'ay', ay FROM s
+    UNION ALL SELECT member, recording, window_index, 'az', az FROM s
+    UNION ALL SELECT member, recording, window_index, 'magnitude', magnitude FROM s
+), m AS (
+    SELECT *, avg(v) OVER (PARTITION BY member, recording, window_index, channel) AS mu FROM long
+)
+SELECT member, recording, window_index, channel, count(*) AS n,
+       avg(v) AS mean, median(v) AS median, stddev_samp(v) AS std, var_samp(v) AS var, max(v) AS max,
+       min(v) AS min, max(v) - min(v) AS range, sqrt(avg(v * v)) AS rms,
+       CASE WHEN avg((v - mu) ^ 2) > 0 THEN avg((v - mu) ^ 3) / avg((v - mu) ^ 2) ^ 1.5 END AS skew,
+       CASE WHEN avg((v - mu) ^ 2) > 0 THEN avg((v - mu) ^ 4) / avg((v - mu) ^ 2) ^ 2 - 3 END AS kurtosis
+FROM m GROUP BY ALL HAVING count(*) = 500
+"""

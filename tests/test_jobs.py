@@ -100,3 +100,22 @@ def test_resume_after_stops(spark, tables):
 def test_refresh_equals_full_preprocess(spark, tables):
     got = rows(incremental.refresh_preprocessed_layer(spark, tables).collect(), places=5)
     assert got == rows(signals.preprocess_corpus(spark, tables).collect(), places=5)
+
+
+def test_stream_restart_neither_repeats_nor_loses(spark, tables):
+    from strideline.streaming.upload_stream import UploadStream
+
+    root = f"{spark.conf.get('spark.checkpoint.dir', '/tmp/checkpoints')}/stream-restart-{os.getpid()}"
+    ws = Workspace(spark, tables, root=root)
+    first = UploadStream(ws)
+    for q in first.start(tables):
+        q.awaitTermination()
+    first.drain()
+    n1 = first.predictions().count()
+    again = UploadStream(ws)
+    for q in again.start(tables):
+        q.awaitTermination()
+    assert again.drain() == 0
+    preds = again.predictions()
+    assert preds.count() == n1
+    assert preds.select("upload_id", "window_index").distinct().count() == n1
