@@ -39,6 +39,18 @@ class LinearModel:
         ]
         return spark.createDataFrame(rows, MODEL_SCHEMA)
 
+    def to_weights_df(self, spark: SparkSession, model_id: int, created_at) -> DataFrame:
+        """The model as rows of a model-version table (``model_id``, ``created_at`` and the model table)."""
+        rows = [
+            (int(model_id), created_at, i, f, float(m), float(s), float(w), float(self.intercept))
+            for i, (f, m, s, w) in enumerate(zip(self.features, self.mean, self.scale, self.weight))
+        ]
+        return spark.createDataFrame(
+            rows,
+            "model_id bigint, created_at timestamp, position int, feature string, mean double, scale double, "
+            "weight double, intercept double",
+        )
+
     @staticmethod
     def from_rows(rows) -> "LinearModel":
         rows = sorted(rows, key=lambda r: r["position"])

@@ -17,6 +17,7 @@ Stages, each written as a layer of the workspace and read back by the next:
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,7 +137,9 @@ def trained_model(ws: Workspace) -> tuple[LinearModel, str]:
         else:
             train = feature_table(ws).where(F.col("split") == "train")
             model, kind = train_logistic(train, ws.model)
-            ws.write(model.to_df(ws.spark).coalesce(1), "model")
+            created = datetime.now(timezone.utc).replace(tzinfo=None)
+            model_id = int(created.timestamp() * 1e6)
+            ws.write(model.to_weights_df(ws.spark, model_id, created).coalesce(1), "model")
             ws.write(ws.spark.createDataFrame([(kind,)], "model_kind string"), "model_kind")
         ws.memo["model"] = (model, kind)
     return ws.memo["model"]

@@ -65,6 +65,14 @@ def test_training_outputs(spark, tables):
     assert sum(map(sum, cm)) == summary["test_windows"]
     assert ev["test_accuracy"] == pytest.approx((cm[0][0] + cm[1][1]) / max(1, sum(map(sum, cm))))
     assert len(ev["train_loss_history"]) == 12 and all(0 <= a <= 1 for a in ev["train_acc_history"])
+    from strideline.plans import training
+    from strideline.plans.workspace import workspace_for
+    from strideline.sources.model_store import load_model
+
+    ws = workspace_for(spark, tables)
+    saved = load_model(spark.read.parquet(ws.path("model")))
+    fitted, _ = training.trained_model(ws)
+    assert saved.weight == fitted.weight and saved.intercept == fitted.intercept
 
 
 def test_upload_outputs(spark, tables):
