@@ -93,7 +93,7 @@ def true_class_log_loss(label: Column, prob: Column) -> Column:
 def fit_scaler(train: DataFrame, features=FEATURE_NAMES) -> tuple[tuple[float, ...], tuple[float, ...]]:
     """Mean and population standard deviation of each feature; a zero deviation becomes 1.
 
-    One aggregate over the training rows; only 2 x 40 numbers reach the driver.
+    One aggregate over the training rows; only 2 x 40 numbers reach the Spark driver.
     """
     aggs = []
     for f in features:

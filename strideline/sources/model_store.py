@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strideline.config import FEATURE_NAMES
 from strideline.operators.model import LinearModel
 
-# Model tables are small by nature; refuse to pull anything larger to the driver.
+# Model tables are small by nature; refuse to pull anything larger to the Spark driver.
 MAX_MODEL_ROWS = 10_000
 
 

@@ -1,4 +1,4 @@
-"""End-to-end jobs on the sample tables: layers, laws of the contracts, incremental and streaming runs."""
+"""End-to-end jobs on the sample tables: stored layers, the laws each job keeps, incremental and streaming runs."""
 
 from __future__ import annotations
 
