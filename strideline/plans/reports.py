@@ -34,24 +34,23 @@ def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("repeated", F.col("delivered") - F.col("lines"))
 
 
-def _with_previous_time(raw: DataFrame, block_samples: int) -> DataFrame:
-    """Each raw sample with the time and seq of the sample before it in its recording.
+def _with_previous_time(df: DataFrame, keys, block_samples: int) -> DataFrame:
+    """Each sample with the time and seq of the sample before it in its recording.
 
     The last sample of each block is lent to the next block, so the lag runs in
     bounded block groups rather than over a whole recording.
     """
-    gdf = attach_halo(raw, KEY, "seq", block_samples, 1)
-    w = Window.partitionBy(*KEY, GROUP).orderBy("seq")
+    gdf = attach_halo(df, keys, "seq", block_samples, 1)
+    w = Window.partitionBy(*keys, GROUP).orderBy("seq")
     gdf = gdf.withColumn("prev_time", F.lag("time").over(w)).withColumn("prev_seq", F.lag("seq").over(w))
     return home_rows(gdf)
 
 
-def signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gaps, repeated and backward times, and empty axes of every raw recording."""
-    ws = workspace_for(spark, tables_dir)
-    rows = _with_previous_time(training.raw_layer(ws), ws.signal.block_samples)
+def quality_profile(df: DataFrame, keys, block_samples: int) -> DataFrame:
+    """Gaps, repeated and backward times, and empty axes per recording of a sample table."""
+    rows = _with_previous_time(df, keys, block_samples)
     both = F.col("time").isNotNull() & F.col("prev_time").isNotNull()
-    agg = rows.groupBy(*KEY).agg(
+    agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("samples"),
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"missing_{c}") for c in ("time", "ax", "ay", "az")],
         F.count(F.when(both & (F.col("time") == F.col("prev_time")), 1)).alias("repeated_time"),
@@ -60,11 +59,23 @@ def signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     empty = (F.col("_nn_ax") == 0) | (F.col("_nn_ay") == 0) | (F.col("_nn_az") == 0)
     return agg.select(
-        *KEY, "samples", "missing_time", "missing_ax", "missing_ay", "missing_az", "repeated_time", "backward_time",
+        *keys, "samples", "missing_time", "missing_ax", "missing_ay", "missing_az", "repeated_time", "backward_time",
         empty.alias("empty_axis"),
     )
 
 
+def signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, repeated and backward times, and empty axes of every raw corpus recording."""
+    ws = workspace_for(spark, tables_dir)
+    return quality_profile(training.raw_layer(ws), KEY, ws.signal.block_samples)
+
+
+def upload_signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same profile for every parsed upload, to tell device faults from unusable files."""
+    ws = workspace_for(spark, tables_dir)
+    return quality_profile(classify.upload_samples(ws), ["upload_id"], ws.signal.block_samples)
+
+
 def device_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness of accepted corpus recordings per recording device."""
     ws = workspace_for(spark, tables_dir)
@@ -90,7 +101,7 @@ def estimate_sample_rate(spark: SparkSession, tables_dir: str, nominal_hz: float
     """Real sample rate of each raw recording from the median positive time step."""
     ws = workspace_for(spark, tables_dir)
     raw = training.raw_layer(ws)
-    rows = _with_previous_time(raw, ws.signal.block_samples)
+    rows = _with_previous_time(raw, KEY, ws.signal.block_samples)
     step = F.col("time") - F.col("prev_time")
     ok = F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("seq") - F.col("prev_seq") == 1) & (step > 0)
     steps = rows.where(ok).select(*KEY, step.alias("step"))

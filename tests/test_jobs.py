@@ -127,3 +127,19 @@ def test_stream_restart_neither_repeats_nor_loses(spark, tables):
     preds = again.predictions()
     assert preds.count() == n1
     assert preds.select("upload_id", "window_index").distinct().count() == n1
+
+
+def test_upload_quality_matches_pandas(spark, tables):
+    from strideline.plans import reports
+
+    samples = uploads.scan_uploads(spark, tables).toPandas().sort_values(["upload_id", "seq"])
+    got = {r["upload_id"]: r for r in reports.upload_signal_quality(spark, tables).collect()}
+    assert set(got) == set(samples.upload_id)
+    for uid, g in samples.groupby("upload_id"):
+        prev = g["time"].shift(1)
+        both = g["time"].notna() & prev.notna()
+        r = got[uid]
+        assert r["samples"] == len(g)
+        assert r["missing_ax"] == int(g["ax"].isna().sum())
+        assert r["repeated_time"] == int((both & (g["time"] == prev)).sum())
+        assert r["backward_time"] == int((both & (g["time"] < prev)).sum())
