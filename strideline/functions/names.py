@@ -54,3 +54,14 @@ def class_name(code: Column) -> Column:
     for value in sorted(CLASS_NAMES, reverse=True):
         expr = F.when(code == F.lit(value), F.lit(CLASS_NAMES[value])).otherwise(expr)
     return expr
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(hour_us)) * F.lit(hour_us)).cast("long"))

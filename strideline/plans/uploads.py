@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strideline.config import FEATURE_NAMES
-from strideline.functions.names import class_name
+from strideline.functions.names import class_name, utc_date
 from strideline.plans import classify, training
 from strideline.plans.workspace import workspace_for
 from strideline.sources import uploads as up
@@ -108,7 +108,7 @@ def member_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each member's classified walking and jumping time per recording day."""
     ws = workspace_for(spark, tables_dir)
     seconds = ws.signal.window_seconds
-    j = _preds_with_uploads(spark, tables_dir).withColumn("day", F.to_date("recorded_at"))
+    j = _preds_with_uploads(spark, tables_dir).withColumn("day", utc_date(F.col("recorded_at")))
     agg = j.groupBy("member", "day").agg(
         F.count_distinct("upload_id").alias("uploads"),
         F.count(F.when(F.col("label") == "walking", 1)).alias("walking_windows"),
@@ -160,7 +160,7 @@ def feature_drift(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -
 def approx_daily_active_members(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Uploads per submission day (exact) and distinct submitting members (HyperLogLog estimate)."""
     uploads = workspace_for(spark, tables_dir).table("uploads")
-    return uploads.groupBy(F.to_date("submitted_at").alias("day")).agg(
+    return uploads.groupBy(utc_date(F.col("submitted_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("uploads"),
         F.approx_count_distinct("member", rsd).alias("members"),
     )
