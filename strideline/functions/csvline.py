@@ -19,7 +19,7 @@ from strideline.functions.headers import strip_ws
 FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
 QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"?$'
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 
 def split_fields(line: Column) -> Column:

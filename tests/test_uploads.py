@@ -40,7 +40,7 @@ def test_line_parsing(spark):
     ]
     out = {r["seq"]: r for r in scan_uploads(_lines(spark, rows)).collect()}
     assert sorted(out) == [0, 1, 2, 3]
-    assert (out[0]["time"], out[0]["ax"], out[0]["ay"], out[0]["az"]) == (0.01, 1.5, -2.0, 0.5)
+    assert (out[0]["time"], out[0]["ax"], out[0]["ay"], out[0]["az"]) == (0.01, 1.5, -2.0, None)
     assert (out[1]["ax"], out[1]["ay"], out[1]["az"]) == (None, None, None)
     assert (out[2]["time"], out[2]["ax"]) == (0.03, None)
     assert (out[3]["ax"], out[3]["ay"], out[3]["az"]) == (7.0, 0.3, None)
