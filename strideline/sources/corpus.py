@@ -109,10 +109,14 @@ def samples_of(accepted: DataFrame, readings: DataFrame) -> DataFrame:
 
     Copies of a line (same ``recording_id`` and ``row_no``) count once; NaN
     becomes NULL.  The accepted-file table is one row per file, so the planner
-    broadcasts it when it is small and shuffles (with skew splitting) otherwise.
+    broadcasts it when it is small and shuffles otherwise.  The copies are then
+    removed after an explicit shuffle on ``(recording_id, row_no)``: clustering
+    on ``recording_id`` alone would also satisfy the de-duplication and would
+    leave a very long recording in one task (and keep adaptive execution from
+    splitting it in the join).
     """
     lines = readings.join(accepted.select("recording_id", "member", "recording"), "recording_id")
-    lines = lines.dropDuplicates(["recording_id", "row_no"])
+    lines = lines.repartition("recording_id", "row_no").dropDuplicates(["recording_id", "row_no"])
     return lines.select(
         "member",
         "recording",
