@@ -22,8 +22,10 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_preprocess_matches_numpy_chain(spark, tables):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_preprocess_matches_numpy_chain(spark, data_root, folder):
     """The preprocessed layer equals fill, moving average and filter done per recording in NumPy."""
+    tables = os.path.join(data_root, folder)
     raw = signals.ingest_corpus(spark, tables).toPandas()
     pre = signals.preprocess_corpus(spark, tables).toPandas().set_index(["member", "recording", "seq"]).sort_index()
     checked = 0
