@@ -5,7 +5,7 @@ That is fine for windows and ordinary recordings, but not for a group that
 holds a large share of a table.  Groups are therefore split by size:
 
 * groups of at most ``small_limit`` values use the built-in exact ``median``;
-* larger groups (at most ``total / small_limit`` of them) are narrowed down:
+* larger groups (at most ``total / small_limit`` of them, taken in chunks) are narrowed down:
   each round counts their values in ``buckets`` equal-width buckets between the
   current bounds of the middle rank, keeps the bucket holding that rank, and
   stops once the bucket holds at most ``final_limit`` values (which are then
@@ -43,19 +43,17 @@ def exact_medians(
     values = _long_values(df, keys, cols)
     sizes = values.groupBy(*keys, "channel").agg(F.count(F.lit(1)).alias("n"))
     large = sizes.where(F.col("n") > small_limit)
-    large_rows = large.collect() if large.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT else None
-    if large_rows is None:
-        raise RuntimeError(
-            "too many groups exceed the in-memory median limit; raise small_limit"
-        )
+    # Large groups number at most (total values / small_limit); their bounds are
+    # handled on the Spark driver in chunks of at most BROADCAST_KEY_LIMIT groups.
+    large_rows = large.collect()
     med_parts = []
-    if large_rows:
-        large_keys = spark.createDataFrame(large_rows, schema=large.schema).select(*keys).distinct()
-        small_vals = values.join(F.broadcast(large_keys), keys, "left_anti")
-        big_vals = values.join(F.broadcast(large_keys), keys, "left_semi")
-        med_parts.append(_narrowed_medians(spark, big_vals, keys, large_rows, buckets, final_limit, max_rounds))
-    else:
-        small_vals = values
+    small_vals = values
+    for start in range(0, len(large_rows), BROADCAST_KEY_LIMIT):
+        chunk = large_rows[start:start + BROADCAST_KEY_LIMIT]
+        chunk_keys = spark.createDataFrame(chunk, schema=large.schema).select(*keys).distinct()
+        small_vals = small_vals.join(F.broadcast(chunk_keys), keys, "left_anti")
+        big_vals = values.join(F.broadcast(chunk_keys), keys, "left_semi")
+        med_parts.append(_narrowed_medians(spark, big_vals, keys, chunk, buckets, final_limit, max_rounds))
     med_parts.append(small_vals.groupBy(*keys, "channel").agg(F.median("v").alias("median")))
     meds = med_parts[0]
     for part in med_parts[1:]:

@@ -63,6 +63,18 @@ def test_exact_medians_large_groups(spark):
         assert got[k] == pytest.approx(float(np.median(vals)), abs=0, rel=1e-15)
 
 
+def test_exact_medians_in_chunks(spark, monkeypatch):
+    from strideline.operators import median
+
+    monkeypatch.setattr(median, "BROADCAST_KEY_LIMIT", 1)
+    rng = np.random.default_rng(9)
+    data = {f"g{i}": rng.normal(size=300 + i) for i in range(3)}
+    rows = [(k, float(v)) for k, vals in data.items() for v in vals]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["v_median"] for r in exact_medians(df, ["k"], ["v"], small_limit=100, buckets=8, final_limit=20).collect()}
+    assert got == {k: float(np.median(v)) for k, v in data.items()}
+
+
 def test_per_record_normalisation(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0, 10.0],), ([5.0, 5.0],), ([1.0, None, 3.0],)], "v array<double>")
     mm = [r[0] for r in df.select(normalize_minmax(F.col("v"))).collect()]
