@@ -11,7 +11,6 @@ from strideline.config import FEATURE_NAMES, SPLITS
 from strideline.functions.features import all_features_present
 from strideline.functions.names import class_name, label_of
 from strideline.operators import metrics as met
-from strideline.operators.features import window_features
 from strideline.operators.model import (
     LinearModel,
     margin,
@@ -204,7 +203,7 @@ def classify_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every full window of every preprocessed recording with the deployed model."""
     ws = workspace_for(spark, tables_dir)
     model = current_model(ws)
-    feats = window_features(training.preprocessed_layer(ws), KEY, "seq", ws.signal, with_bounds=True)
+    feats = training.window_feature_layer(ws)
     m = margin(model)
     scored = feats.where(all_features_present()).withColumn("label_numeric", predicted_class(m))
     return scored.select(

@@ -146,8 +146,8 @@ def signal_preview(spark: SparkSession, tables_dir: str, seconds: float = 5.0) -
 
 def segment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty features of every full window of every preprocessed recording."""
-    ws = workspace_for(spark, tables_dir)
-    return feat.window_features(preprocess_corpus(spark, tables_dir), KEY, "seq", ws.signal)
+    wf = training.window_feature_layer(workspace_for(spark, tables_dir))
+    return wf.select(*KEY, "window_index", *FEATURE_NAMES)
 
 
 def recording_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,13 +111,24 @@ def segments(ws: Workspace) -> DataFrame:
     return ws.layer("segments", build, ("split",))
 
 
+def window_feature_layer(ws: Workspace) -> DataFrame:
+    """Forty features and time bounds of every full window of every preprocessed recording.
+
+    Computed once from the samples; the training table, the window reports and
+    corpus scoring all read this window-level layer instead of the samples.
+    """
+    return ws.layer(
+        "window_features",
+        lambda: window_features(preprocessed_layer(ws), KEY, "seq", ws.signal, with_bounds=True),
+    )
+
+
 def feature_table(ws: Workspace) -> DataFrame:
     """Forty features of every stored window, with split and label."""
 
     def build():
         splits = split_table(ws).select(*KEY, "label", "split")
-        labelled = preprocessed_layer(ws).join(splits.select(*KEY), KEY, "left_semi")
-        feats = window_features(labelled, KEY, "seq", ws.signal).join(splits, KEY)
+        feats = window_feature_layer(ws).join(splits, KEY)
         rejected = feats.where(~all_features_present()).select(
             F.concat_ws("/", "member", "recording", F.col("window_index").cast("string")).alias("ref"),
             F.lit("null_feature").alias("reason"),
