@@ -20,7 +20,7 @@ from strideline.functions.names import class_name, export_name
 from strideline.operators.features import window_features
 from strideline.operators.highpass import preprocess
 from strideline.operators.model import LinearModel, margin, predicted_class
-from strideline.plans.workspace import Workspace
+from strideline.plans.workspace import Workspace, locked
 from strideline.sources import uploads as up
 from strideline.sources.model_store import load_model
 
@@ -28,6 +28,7 @@ KEY = ["upload_id"]
 PREDICTION_COLUMNS = ("upload_id", "window_index", "start_time_s", "end_time_s", "label", "label_numeric")
 
 
+@locked
 def current_model(ws: Workspace) -> LinearModel:
     """The deployed model: the stored version with the latest ``created_at``."""
     if "current_model" not in ws.memo:
@@ -44,6 +45,7 @@ def upload_samples(ws: Workspace) -> DataFrame:
     return ws.layer("upload_samples", lambda: up.scan_uploads(ws.table("upload_lines"), resolved_headers(ws), ws.signal))
 
 
+@locked
 def upload_checks(ws: Workspace) -> DataFrame:
     """Scoring decision per upload, with rejected uploads written to ``rejects/upload``."""
 
@@ -119,6 +121,7 @@ def export_csvs(ws: Workspace, preds: DataFrame) -> str:
     return path
 
 
+@locked
 def run(ws: Workspace) -> DataFrame:
     """Classify every upload, write exports and per-upload summaries; return the predictions."""
     preds = predictions(ws)

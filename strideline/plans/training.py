@@ -38,7 +38,7 @@ from strideline.operators.model import (
 )
 from strideline.operators.splits import stratified_split
 from strideline.operators.windows import window_index
-from strideline.plans.workspace import Workspace
+from strideline.plans.workspace import Workspace, locked
 from strideline.sources import corpus
 
 KEY = list(corpus.KEY)
@@ -139,6 +139,7 @@ def feature_table(ws: Workspace) -> DataFrame:
     return ws.layer("features", build, ("split",))
 
 
+@locked
 def trained_model(ws: Workspace) -> tuple[LinearModel, str]:
     """The model fitted on the train windows, saved as the workspace's model table."""
     if "model" not in ws.memo:
@@ -156,6 +157,7 @@ def trained_model(ws: Workspace) -> tuple[LinearModel, str]:
     return ws.memo["model"]
 
 
+@locked
 def history(ws: Workspace) -> tuple[list[dict], LinearModel]:
     """Per-epoch curves of full-batch gradient descent, and its final model."""
     if "history" not in ws.memo:
@@ -171,6 +173,7 @@ def scored_split(ws: Workspace, model: LinearModel, split: str) -> DataFrame:
     return feats.select(*KEY, "window_index", "label", predicted_class(margin(model)).alias("prediction"))
 
 
+@locked
 def evaluation(ws: Workspace) -> dict:
     """Test metrics of the trained model, curves of training, written as one JSON object."""
     if "metrics" not in ws.memo:

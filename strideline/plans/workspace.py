@@ -10,8 +10,10 @@ machine-local folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +60,7 @@ class Workspace:
         self.split = split
         self.model = model
         self.memo: dict[str, object] = {}
+        self.lock = threading.RLock()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -80,20 +83,38 @@ class Workspace:
         return self.read(name)
 
     def layer(self, name: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Read layer ``name``, building and writing it first when absent."""
-        if not self.has(name):
-            self.write(build(), name, partition_by)
+        """Read layer ``name``, building and writing it first when absent.
+
+        Building holds the workspace lock, so queries run from several threads
+        never write the same layer twice at once.
+        """
+        with self.lock:
+            if not self.has(name):
+                self.write(build(), name, partition_by)
         return self.read(name)
 
 
+def locked(fn):
+    """Run a job step that takes the workspace first while holding the workspace lock."""
+
+    @functools.wraps(fn)
+    def run(ws: Workspace, *args, **kwargs):
+        with ws.lock:
+            return fn(ws, *args, **kwargs)
+
+    return run
+
+
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES_LOCK = threading.Lock()
 
 
 def workspace_for(spark: SparkSession, tables_dir: str) -> Workspace:
     """The workspace of ``tables_dir`` for this application, created once."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    ws = _WORKSPACES.get(key)
-    if ws is None or ws.spark is not spark:
-        ws = Workspace(spark, tables_dir)
-        _WORKSPACES[key] = ws
+    with _WORKSPACES_LOCK:
+        ws = _WORKSPACES.get(key)
+        if ws is None or ws.spark is not spark:
+            ws = Workspace(spark, tables_dir)
+            _WORKSPACES[key] = ws
     return ws
