@@ -108,7 +108,7 @@ def segments(ws: Workspace) -> DataFrame:
         samples = F.transform("_s", lambda s: F.struct(s["time"].alias("time"), s["ax"].alias("ax"), s["ay"].alias("ay"), s["az"].alias("az")))
         return full.select(*KEY, "window_index", "split", "label", samples.alias("samples"))
 
-    return ws.layer("segments", build, ("split",))
+    return ws.layer("segments", build, ("split",)).select(*KEY, "window_index", "split", "label", "samples")
 
 
 def window_feature_layer(ws: Workspace) -> DataFrame:
@@ -136,7 +136,7 @@ def feature_table(ws: Workspace) -> DataFrame:
         ws.write(rejected.select(F.lit("window").alias("kind"), "ref", "reason"), "rejects/window")
         return feats.where(all_features_present()).select(*KEY, "window_index", "split", "label", *FEATURE_NAMES)
 
-    return ws.layer("features", build, ("split",))
+    return ws.layer("features", build, ("split",)).select(*KEY, "window_index", "split", "label", *FEATURE_NAMES)
 
 
 @locked
