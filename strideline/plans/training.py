@@ -17,6 +17,7 @@ Stages, each written as a layer of the workspace and read back by the next:
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -177,9 +178,13 @@ def scored_split(ws: Workspace, model: LinearModel, split: str) -> DataFrame:
 def evaluation(ws: Workspace) -> dict:
     """Test metrics of the trained model, curves of training, written as one JSON object."""
     if "metrics" not in ws.memo:
-        model, kind = trained_model(ws)
+        # The fit and the curves are independent passes over the feature table.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            fitted = pool.submit(trained_model, ws)
+            curves = pool.submit(history, ws)
+            model, kind = fitted.result()
+            hist, _ = curves.result()
         counts = confusion_counts(scored_split(ws, model, "test")).collect()[0]
-        hist, _ = history(ws)
         matrix = [[int(counts["c00"]), int(counts["c01"])], [int(counts["c10"]), int(counts["c11"])]]
         total = sum(sum(r) for r in matrix)
         metrics = {

@@ -60,7 +60,13 @@ class Workspace:
         self.split = split
         self.model = model
         self.memo: dict[str, object] = {}
-        self.lock = threading.RLock()
+        self._locks: dict[str, threading.RLock] = {}
+        self._locks_guard = threading.Lock()
+
+    def lock_for(self, name: str) -> threading.RLock:
+        """The lock of one layer or job step; different layers can be built at the same time."""
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.RLock())
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -85,21 +91,21 @@ class Workspace:
     def layer(self, name: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Read layer ``name``, building and writing it first when absent.
 
-        Building holds the workspace lock, so queries run from several threads
+        Building holds the layer's lock, so queries run from several threads
         never write the same layer twice at once.
         """
-        with self.lock:
+        with self.lock_for(f"layer:{name}"):
             if not self.has(name):
                 self.write(build(), name, partition_by)
         return self.read(name)
 
 
 def locked(fn):
-    """Run a job step that takes the workspace first while holding the workspace lock."""
+    """Run a job step that takes the workspace first while holding that step's lock."""
 
     @functools.wraps(fn)
     def run(ws: Workspace, *args, **kwargs):
-        with ws.lock:
+        with ws.lock_for(f"step:{fn.__module__}.{fn.__name__}"):
             return fn(ws, *args, **kwargs)
 
     return run
