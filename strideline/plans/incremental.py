@@ -74,6 +74,7 @@ class CorpusStore:
     # -- merge -------------------------------------------------------------
     def merge(self, recordings: DataFrame, readings: DataFrame, cutoff) -> list[tuple[str, str]]:
         """Merge the files received after ``cutoff``; return the changed recording keys."""
+        store.restore_partitions(self.spark, self.raw_path)
         batch = recordings.where(F.col("received_at") > F.lit(cutoff)).select(*FILE_COLUMNS)
         old = self.files()
         candidates = old.select(*FILE_COLUMNS).unionByName(batch)
@@ -104,6 +105,7 @@ class CorpusStore:
         """Recompute the preprocessed rows of changed recordings; return newly rejected ones."""
         if not changed:
             return self.spark.createDataFrame([], "kind string, ref string, reason string")
+        store.restore_partitions(self.spark, self.pre_path)
         keys = self.spark.createDataFrame(changed, "member string, recording string")
         members = sorted({m for m, _ in changed})
         raw = self.raw().join(F.broadcast(keys), KEY, "left_semi")

@@ -33,18 +33,43 @@ def replace_partitions(
     """Make ``table``'s partitions ``values`` equal to those written under ``staging``.
 
     A value with no folder under ``staging`` loses its partition in ``table``.
+    The old partition is first moved aside (outside the table folder), so a
+    run stopped between the two renames can be repaired by
+    :func:`restore_partitions` instead of losing the partition.
     """
     jvm = spark.sparkContext._jvm
     fs, _ = _fs(spark, table)
+    aside = f"{table.rstrip('/')}_replaced"
+    restore_partitions(spark, table)
     for value in values:
         name = partition_dir(spark, column, value)
         target = jvm.org.apache.hadoop.fs.Path(f"{table}/{name}")
         source = jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}")
+        backup = jvm.org.apache.hadoop.fs.Path(f"{aside}/{name}")
         if fs.exists(target):
-            fs.delete(target, True)
+            fs.mkdirs(backup.getParent())
+            fs.rename(target, backup)
         if fs.exists(source):
             fs.mkdirs(target.getParent())
             fs.rename(source, target)
+        if fs.exists(backup):
+            fs.delete(backup, True)
+
+
+def restore_partitions(spark: SparkSession, table: str) -> None:
+    """Put back partitions that a stopped replacement moved aside and never replaced."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, table)
+    aside = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}_replaced")
+    if not fs.exists(aside):
+        return
+    for status in fs.listStatus(aside):
+        moved = status.getPath()
+        target = jvm.org.apache.hadoop.fs.Path(f"{table}/{moved.getName()}")
+        if fs.exists(target):
+            fs.delete(moved, True)
+        else:
+            fs.rename(moved, target)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:

@@ -145,3 +145,21 @@ def test_upload_quality_matches_pandas(spark, tables):
         assert r["missing_ax"] == int(g["ax"].isna().sum())
         assert r["repeated_time"] == int((both & (g["time"] == prev)).sum())
         assert r["backward_time"] == int((both & (g["time"] < prev)).sum())
+
+
+def test_partition_swap_recovers(spark, tmp_path):
+    from strideline.sources import store
+
+    table = str(tmp_path / "layer")
+    staging = str(tmp_path / "staging")
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "member string, v int")
+    df.write.partitionBy("member").parquet(table)
+    spark.createDataFrame([("a", 10)], "member string, v int").write.partitionBy("member").parquet(staging)
+    # a replacement stopped after moving partition b aside
+    name_b = store.partition_dir(spark, "member", "b")
+    os_aside = tmp_path / "layer_replaced"
+    os_aside.mkdir()
+    (tmp_path / "layer" / name_b).rename(os_aside / name_b)
+    store.replace_partitions(spark, table, staging, "member", ["a"])
+    got = sorted(map(tuple, spark.read.parquet(table).select("member", "v").collect()))
+    assert got == [("a", 10), ("b", 2)]
