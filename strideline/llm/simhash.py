@@ -63,9 +63,10 @@ def _block_masks(blocks: int, shared: int) -> list[int]:
     return [m - (1 << 64) if (m := sum(chosen)) >> 63 else m for chosen in combinations(parts, shared)]
 
 
-def _stars(values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
+def _stars(values: np.ndarray, max_distance: int) -> np.ndarray:
     """Group distinct fingerprints by links within ``max_distance`` bits: (its smallest, member)."""
-    found, rest = [], np.sort(values)
+    # Counting bits needs unsigned numbers: of signed ones NumPy takes the absolute value.
+    found, rest = [], np.sort(values).view(np.uint64)
     while len(rest) > 1:
         root, reached, rest = rest[0], [rest[0]], rest[1:]
         while reached and len(rest):
@@ -74,7 +75,7 @@ def _stars(values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
                 found += [(root, x) for x in rest[close]]
                 reached.extend(rest[close])
                 rest = rest[~close]
-    return found
+    return np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = 3, shared_blocks: int = 2, cell: int = 8192) -> DataFrame:
@@ -99,13 +100,15 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, shared_blocks:
     bucket = ["_mask", "_key", "_lo", "_hi"]
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: list[tuple[int, int]] = []
+        found, size = [], 0
         for run in runs_by_key(batches, bucket):
-            found += _stars(run["_fp"].to_numpy(), max_distance)
-            if len(found) > SLICE:
-                yield pd.DataFrame(found, columns=["a", "b"])
-                found = []
-        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found.append(_stars(run["_fp"].to_numpy(), max_distance))
+            size += len(found[-1])
+            if size > SLICE:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                found, size = [], 0
+        if size:
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return cells.repartition(*bucket).sortWithinPartitions(*bucket).mapInPandas(link, "a long, b long")
 

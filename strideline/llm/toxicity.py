@@ -97,7 +97,7 @@ class ToxicityModel:
     bias: float = -6.0
     moves: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
     # Intercept and weights of the document score.
-    document: np.ndarray = field(default_factory=lambda: np.array([-3.0, 3.0, 3.0]))
+    document: np.ndarray = field(default_factory=lambda: np.array([-3.0, 0.0, 0.0]))
 
 
 class _Evidence(dict):
