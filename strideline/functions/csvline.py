@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from strideline.functions.headers import strip_ws
 
-# One field: at the line start or after a comma, either a quoted field or plain text.
+# One field: after a comma, either a quoted field or plain text.  A comma is put before
+# the line, so that no match is empty and an empty first field is found like any other.
 # The quoted part is written as runs of non-quote characters joined by doubled
 # quotes, with possessive repeats, so long quoted notes never make the regex
 # engine recurse once per character.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
 QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"?$'
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
@@ -24,7 +25,7 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 def split_fields(line: Column) -> Column:
     """Array of the raw (still quoted) fields of one CSV line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

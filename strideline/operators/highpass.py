@@ -45,7 +45,6 @@ def _output_schema(df: DataFrame, keys: Sequence[str], seq: str, cols: Sequence[
 
 
 def _group_filter(keys: Sequence[str], seq: str, cols: Sequence[str], params: SignalParams):
-    bsz = params.block_samples
     pad = params.min_filter_samples
     cutoff, rate, order = params.highpass_cutoff_hz, params.sample_rate_hz, params.highpass_order
     names = [*keys, seq, "time", *cols]
@@ -57,9 +56,9 @@ def _group_filter(keys: Sequence[str], seq: str, cols: Sequence[str], params: Si
             return pdf.iloc[0:0][names]
         h = iir.impulse_response(cutoff, rate, order)
         s = pdf[seq].to_numpy()
-        g = int(pdf[GROUP].iloc[0])
-        at_start = not bool((s < g * bsz).any())
-        at_end = not bool((s >= (g + 1) * bsz).any())
+        # A true end may lie in the halo: a short last block gives the one before it its end as well.
+        at_start = s[0] == pdf["_first_seq"].iloc[0]
+        at_end = s[-1] == pdf["_last_seq"].iloc[0]
         out = pdf.loc[home, [*keys, seq, "time"]].copy()
         offset = pad if at_start else 0
         for c in cols:
@@ -84,7 +83,7 @@ def highpass_in_groups(
     """
     ship_by_value(__name__, iir.__name__)
     schema = _output_schema(gdf, keys, seq, cols)
-    needed = [*keys, GROUP, HOME, seq, "time", *cols, "_mean_time", *[f"_mean_{c}" for c in cols]]
+    needed = [*keys, GROUP, HOME, seq, "time", *cols, "_first_seq", "_last_seq", "_mean_time", *[f"_mean_{c}" for c in cols]]
     return gdf.select(*needed).groupBy(*keys, GROUP).applyInPandas(_group_filter(keys, seq, cols, params), schema)
 
 
@@ -101,7 +100,7 @@ def highpass(
     and have no all-NULL axis.  ``time`` passes through unchanged.
     """
     gdf = attach_halo(df.select(*keys, seq, "time", *cols), keys, seq, params.block_samples, params.halo_samples)
-    gdf = join_group_table(gdf, group_means(gdf, keys, ("time", *cols)), keys)
+    gdf = join_group_table(gdf, group_means(gdf, keys, ("time", *cols), seq), keys)
     return highpass_in_groups(gdf, keys, seq, cols, params)
 
 
@@ -151,5 +150,5 @@ def preprocess(
     gdf = fill_in_groups(gdf, keys, seq, SIGNAL_COLUMNS)
     gdf = gdf.select(*keys, GROUP, HOME, seq, *SIGNAL_COLUMNS)
     gdf = smooth_in_groups(gdf, keys, seq, AXES, params.smoothing_width)
-    gdf = join_group_table(gdf, group_means(gdf, keys, SIGNAL_COLUMNS), keys)
+    gdf = join_group_table(gdf, group_means(gdf, keys, SIGNAL_COLUMNS, seq), keys)
     return highpass_in_groups(gdf, keys, seq, AXES, params), rejected

@@ -1,16 +1,9 @@
-"""Exact medians per group that stay exact and bounded for very large groups.
+"""Exact medians per group for groups of any size.
 
-Spark's exact ``median`` keeps all of a group's values in one task's memory.
-That is fine for windows and ordinary recordings, but not for a group that
-holds a large share of a table.  Groups are therefore split by size:
-
-* groups of at most ``small_limit`` values use the built-in exact ``median``;
-* larger groups (at most ``total / small_limit`` of them, taken in chunks) are narrowed down:
-  each round counts their values in ``buckets`` equal-width buckets between the
-  current bounds of the middle rank, keeps the bucket holding that rank, and
-  stops once the bucket holds at most ``final_limit`` values (which are then
-  sorted) or a single distinct value.  Every round is one map-side-combined
-  aggregate, and only per-group bounds (not values) reach the Spark driver.
+Each group's range is cut into equal buckets and the values are counted per bucket.
+Only the bucket or two that hold the middle ranks are then sorted.  Every group and
+column takes this path; no step collects a group's values in one row, and none
+passes through the Spark driver.
 """
 
 from __future__ import annotations
@@ -20,105 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_KEY_LIMIT = 200_000
-
-
-def _long_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v")) for c in cols]))
-    return df.select(*keys, pairs.alias("_p")).select(*keys, "_p.channel", "_p.v").where(F.col("v").isNotNull())
-
 
-def exact_medians(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    small_limit: int = 1_000_000,
-    buckets: int = 1024,
-    final_limit: int = 100_000,
-    max_rounds: int = 12,
-) -> DataFrame:
+def exact_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str], buckets: int = 4096) -> DataFrame:
     """One row per group with ``<c>_median`` for each column (NULL when all values are NULL)."""
-    spark = df.sparkSession
-    keys = list(keys)
-    values = _long_values(df, keys, cols)
-    sizes = values.groupBy(*keys, "channel").agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.where(F.col("n") > small_limit)
-    # Large groups number at most (total values / small_limit); their bounds are
-    # handled on the Spark driver in chunks of at most BROADCAST_KEY_LIMIT groups.
-    large_rows = large.collect()
-    med_parts = []
-    small_vals = values
-    for start in range(0, len(large_rows), BROADCAST_KEY_LIMIT):
-        chunk = large_rows[start:start + BROADCAST_KEY_LIMIT]
-        chunk_keys = spark.createDataFrame(chunk, schema=large.schema).select(*keys).distinct()
-        small_vals = small_vals.join(F.broadcast(chunk_keys), keys, "left_anti")
-        big_vals = values.join(F.broadcast(chunk_keys), keys, "left_semi")
-        med_parts.append(_narrowed_medians(spark, big_vals, keys, chunk, buckets, final_limit, max_rounds))
-    med_parts.append(small_vals.groupBy(*keys, "channel").agg(F.median("v").alias("median")))
-    meds = med_parts[0]
-    for part in med_parts[1:]:
-        meds = meds.unionByName(part)
-    pivoted = meds.groupBy(*keys).pivot("channel", list(cols)).agg(F.first("median"))
-    return pivoted.select(*keys, *[F.col(c).alias(f"{c}_median") for c in cols])
-
-
-def _narrowed_medians(spark, vals: DataFrame, keys, large_rows, buckets, final_limit, max_rounds) -> DataFrame:
-    """Medians of the large groups by repeated bucket counting."""
-    gk = [*keys, "channel"]
-    bounds = vals.groupBy(*gk).agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    lohi = {tuple(r[k] for k in gk): (r["lo"], r["hi"]) for r in bounds}
-    # One target per middle rank: rank (n - 1) // 2 and n // 2 (equal for odd n).
-    targets = []
-    for r in large_rows:
-        g = tuple(r[k] for k in gk)
-        n = r["n"]
-        lo, hi = lohi[g]
-        for t, rank in enumerate(((n - 1) // 2, n // 2)):
-            targets.append({"g": g, "t": t, "rank": rank, "lo": lo, "hi": hi, "below": 0, "count": n, "value": None})
-    schema = ", ".join([*(f"`{k}` {vals.schema[k].dataType.simpleString()}" for k in gk), "t int", "lo double", "hi double", "below long", "rank long"])
-
-    def target_df(items):
-        rows = [(*it["g"], it["t"], float(it["lo"]), float(it["hi"]), int(it["below"]), int(it["rank"])) for it in items]
-        return spark.createDataFrame(rows, schema)
-
-    for _ in range(max_rounds):
-        open_items = [it for it in targets if it["value"] is None and it["count"] > final_limit]
-        for it in targets:
-            if it["value"] is None and it["lo"] == it["hi"]:
-                it["value"] = it["lo"]
-        open_items = [it for it in open_items if it["value"] is None]
-        if not open_items:
-            break
-        tdf = target_df(open_items)
-        j = vals.join(F.broadcast(tdf), gk).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        width = F.col("hi") - F.col("lo")
-        b = F.least(F.floor((F.col("v") - F.col("lo")) / width * buckets), F.lit(buckets - 1)).cast("int")
-        hist = j.groupBy(*gk, "t", "below", "rank", b.alias("b")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
-        )
-        w = Window.partitionBy(*gk, "t").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)) + F.col("below"))
-        chosen = hist.where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("cnt"))).collect()
-        by_target = {(tuple(r[k] for k in gk), r["t"]): r for r in chosen}
-        for it in open_items:
-            r = by_target[(it["g"], it["t"])]
-            it.update(lo=r["bmin"], hi=r["bmax"], below=r["before"], count=r["cnt"])
-    remaining = [it for it in targets if it["value"] is None and it["lo"] != it["hi"]]
-    for it in targets:
-        if it["value"] is None and it["lo"] == it["hi"]:
-            it["value"] = it["lo"]
-    if remaining:
-        tdf = target_df(remaining)
-        j = vals.join(F.broadcast(tdf), gk).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        picked = j.groupBy(*gk, "t", "below", "rank").agg(F.sort_array(F.collect_list("v")).alias("vs")).select(
-            *gk, "t", F.element_at("vs", (F.col("rank") - F.col("below") + 1).cast("int")).alias("value")
-        ).collect()
-        got = {(tuple(r[k] for k in gk), r["t"]): r["value"] for r in picked}
-        for it in remaining:
-            it["value"] = got[(it["g"], it["t"])]
-    pairs: dict = {}
-    for it in targets:
-        pairs.setdefault(it["g"], []).append(it["value"])
-    rows = [(*g, (v[0] + v[1]) / 2.0) for g, v in pairs.items()]
-    schema_out = ", ".join([*(f"`{k}` {vals.schema[k].dataType.simpleString()}" for k in gk), "median double"])
-    return spark.createDataFrame(rows, schema_out)
+    group = [*keys, "channel"]
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v")) for c in cols]))
+    # Equal values count together from here on.
+    values = df.select(*keys, pairs).where("v IS NOT NULL").groupBy(*group, "v").agg(F.count(F.lit(1)).alias("n"))
+    ranges = values.groupBy(*group).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("total"))
+    share = F.try_divide(F.col("v") - F.col("lo"), F.col("hi") - F.col("lo"))
+    bucket = F.coalesce(F.least(F.floor(share * buckets), F.lit(buckets - 1)), F.lit(0)).alias("bucket")
+    placed = values.join(ranges, group).select(*group, "v", "n", "total", bucket)
+    earlier = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*group, "bucket", "total").agg(F.sum("n").alias("held"))
+    counts = counts.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+    low, high = F.expr("(total - 1) div 2"), F.expr("total div 2")
+    middle = counts.where((F.col("before") <= high) & (F.col("before") + F.col("held") > low)).select(*group, "bucket", "before")
+    inside = Window.partitionBy(*group, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(middle, [*group, "bucket"]).withColumn("upto", F.col("before") + F.sum("n").over(inside))
+    holds = lambda rank: F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("v")))
+    medians = ranked.groupBy(*group).agg(((holds(low) + holds(high)) / 2).alias("median"))
+    found = medians.groupBy(*keys).pivot("channel", list(cols)).agg(F.first("median"))
+    return found.select(*keys, *[F.col(c).alias(f"{c}_median") for c in cols])

@@ -8,7 +8,6 @@ join and no Python.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -285,7 +284,3 @@ def train_logistic(train: DataFrame, params: ModelParams = DEFAULT_MODEL) -> tup
     finally:
         data.unpersist()
     return model, "mllib_lbfgs"
-
-
-def sanitize(values) -> list:
-    return [None if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in values]

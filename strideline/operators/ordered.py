@@ -176,15 +176,18 @@ def smooth_in_groups(gdf: DataFrame, keys: Sequence[str], seq: str, cols: Sequen
     )
 
 
-def group_means(gdf: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Recording means of ``cols`` over home rows, one row per ``(keys, _group)``."""
+def group_means(gdf: DataFrame, keys: Sequence[str], cols: Sequence[str], seq: str = "seq") -> DataFrame:
+    """Recording means of ``cols`` over home rows and its first and last ``seq``, one row per ``(keys, _group)``."""
     part = gdf.where(F.col(HOME)).groupBy(*keys, GROUP).agg(
-        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_c_{c}") for c in cols]
+        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_c_{c}") for c in cols],
+        F.min(seq).alias("_lo"), F.max(seq).alias("_hi"),
     )
     by_key = Window.partitionBy(*keys)
     return part.select(
         *keys,
         GROUP,
+        F.min("_lo").over(by_key).alias("_first_seq"),
+        F.max("_hi").over(by_key).alias("_last_seq"),
         *[(F.sum(f"_s_{c}").over(by_key) / F.sum(f"_c_{c}").over(by_key)).alias(f"_mean_{c}") for c in cols],
     )
 
@@ -220,6 +223,7 @@ def moving_average(
 ) -> DataFrame:
     """Centred moving average of ``cols`` with edge copying (see :func:`smooth_in_groups`)."""
     width = params.smoothing_width
-    halo = max(width // 2, (width - 1) // 2)
+    # The last row takes the value of the nearest full window, which may lie wholly in the block before.
+    halo = width - 1
     gdf = attach_halo(df, keys, seq, params.block_samples, halo)
     return home_rows(smooth_in_groups(gdf, keys, seq, cols, width)).select(*df.columns)

@@ -31,7 +31,8 @@ def dense_positions(
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     mid = F.monotonically_increasing_id()
     ranged = ranged.withColumn("_mid", mid).withColumn("_pid", F.shiftright("_mid", ROW_BITS))
-    ranged = ranged.withColumn("_rip", F.col("_mid") - F.shiftleft("_pid", ROW_BITS))
+    # Stored, because a second run of the range partitioning may cut the rows elsewhere.
+    ranged = ranged.withColumn("_rip", F.col("_mid") - F.shiftleft("_pid", ROW_BITS)).checkpoint()
     counts = ranged.groupBy("_pid", *group_cols).agg(F.min("_rip").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strideline.config import DEFAULT_SPLIT, SplitParams
@@ -66,4 +66,9 @@ def stratified_split(
 
 def combine_splits(split_df: DataFrame, label_col: str = "label") -> DataFrame:
     """One list per split: walking recordings first in shuffled order, then jumping ones."""
-    return dense_positions(split_df, ["split"], [label_col, "position"], out="list_position")
+    # A class's positions in a split are consecutive, so its place follows from the counts of the classes before it.
+    parts = split_df.groupBy("split", label_col).agg(F.min("position").alias("_low"), F.count(F.lit(1)).alias("_count"))
+    before = Window.partitionBy("split").orderBy(label_col).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("split", label_col, (F.coalesce(F.sum("_count").over(before), F.lit(0)) - F.col("_low")).alias("_shift"))
+    placed = split_df.join(F.broadcast(starts), ["split", label_col])
+    return placed.select(*split_df.columns, (F.col("position") + F.col("_shift")).alias("list_position"))

@@ -121,7 +121,7 @@ class CorpusStore:
 
 def upsert_corpus(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Raw layer after merging the files received after ``cutoff`` into a layer built before it."""
-    ws = workspace_for(spark, tables_dir)
+    ws = workspace_for(spark, tables_dir, incremental=True)
     recordings, readings = ws.table("recordings"), ws.table("readings")
     cutoff = cutoff or default_cutoff(recordings)
     st = CorpusStore(ws, f"upsert-{int(cutoff.timestamp() * 1e6)}")
@@ -134,7 +134,7 @@ def upsert_corpus(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFram
 
 def refresh_preprocessed_layer(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Preprocessed layer after a merge, recomputing only recordings whose raw rows changed."""
-    ws = workspace_for(spark, tables_dir)
+    ws = workspace_for(spark, tables_dir, incremental=True)
     recordings, readings = ws.table("recordings"), ws.table("readings")
     cutoff = cutoff or default_cutoff(recordings)
     tag = f"refresh-{int(cutoff.timestamp() * 1e6)}"
@@ -211,6 +211,6 @@ class ResumableIngest:
 
 def resume_corpus_ingest(spark: SparkSession, tables_dir: str, batch_files: int = 16) -> DataFrame:
     """Raw layer built by resumable, arrival-ordered batches."""
-    job = ResumableIngest(workspace_for(spark, tables_dir), batch_files=batch_files)
+    job = ResumableIngest(workspace_for(spark, tables_dir, incremental=True), batch_files=batch_files)
     job.run()
     return job.finish()

@@ -160,12 +160,15 @@ def trained_model(ws: Workspace) -> tuple[LinearModel, str]:
 
 @locked
 def history(ws: Workspace) -> tuple[list[dict], LinearModel]:
-    """Per-epoch curves of full-batch gradient descent, and its final model."""
+    """Per-epoch curves of full-batch gradient descent, and its final model, saved as layer ``history_model``."""
     if "history" not in ws.memo:
         feats = feature_table(ws)
         means, scales = fit_scaler(feats.where(F.col("split") == "train"))
         hist, w, b = training_history(feats, means, scales, ws.model)
-        ws.memo["history"] = (hist, LinearModel(FEATURE_NAMES, means, scales, tuple(w), b))
+        model = LinearModel(FEATURE_NAMES, means, scales, tuple(w), b)
+        created = datetime.now(timezone.utc).replace(tzinfo=None)
+        ws.write(model.to_weights_df(ws.spark, int(created.timestamp() * 1e6), created).coalesce(1), "history_model")
+        ws.memo["history"] = (hist, model)
     return ws.memo["history"]
 
 

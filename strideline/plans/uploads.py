@@ -11,8 +11,8 @@ from strideline.plans import classify, training
 from strideline.plans.workspace import workspace_for
 from strideline.sources import uploads as up
 
-# Windows spanning more time buckets than this are matched per upload instead of per bucket.
-MAX_BUCKETS_PER_WINDOW = 64
+# Shortest time bucket for matching samples with windows: 2**-14 s, below the rounding of window bounds.
+SHORTEST_BUCKET = -14
 
 
 def classify_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,29 +53,23 @@ def activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each preprocessed upload sample paired with every window whose rounded bounds contain its time.
 
-    An interval join: windows are spread over the time buckets they cover and
-    joined on ``(upload_id, bucket)``, so no upload's samples meet all of its
-    windows.  The rare window spanning very many buckets (times that jump far)
-    is matched on ``upload_id`` alone.
+    An interval join: each window is laid over time buckets whose width is the
+    next power of two above its own length, so it covers two of them at most, and
+    samples meet only the windows of their bucket.  That holds for any unit of time.
     """
     ws = workspace_for(spark, tables_dir)
-    width = float(ws.signal.window_seconds)
     preds = classify_uploads(spark, tables_dir).select("upload_id", "window_index", "start_time_s", "end_time_s", "label")
     samples = classify.upload_preprocessed(ws).select("upload_id", "seq", "time").where(F.col("time").isNotNull())
-    first_b = F.floor(F.col("start_time_s") / width)
-    last_b = F.floor(F.col("end_time_s") / width)
-    span = last_b - first_b + 1
-    valid = preds.where(F.col("start_time_s").isNotNull() & F.col("end_time_s").isNotNull() & (span >= 1))
-    narrow = valid.where(span <= MAX_BUCKETS_PER_WINDOW).withColumn(
-        "bucket", F.explode(F.sequence(first_b.cast("long"), last_b.cast("long")))
-    )
-    wide = valid.where(span > MAX_BUCKETS_PER_WINDOW)
-    s = samples.withColumn("bucket", F.floor(F.col("time") / width).cast("long"))
+    length = F.col("end_time_s") - F.col("start_time_s")
+    level = F.when(length > 0, F.greatest(F.ceil(F.log2(length)).cast("int"), F.lit(SHORTEST_BUCKET))).otherwise(SHORTEST_BUCKET)
+    valid = preds.where(length >= 0).withColumn("level", level)
+    width = F.pow(F.lit(2.0), F.col("level"))
+    covered = F.sequence(F.floor(F.col("start_time_s") / width), F.floor(F.col("end_time_s") / width))
+    windows = valid.withColumn("bucket", F.explode(covered))
+    placed = samples.join(valid.select("upload_id", "level").distinct(), "upload_id").withColumn("bucket", F.floor(F.col("time") / width))
     inside = (F.col("time") >= F.col("start_time_s")) & (F.col("time") <= F.col("end_time_s"))
-    a = s.join(narrow, ["upload_id", "bucket"]).where(inside)
-    b = samples.join(wide, "upload_id").where(inside)
-    cols = ["upload_id", "seq", "time", "window_index", "label"]
-    return a.select(*cols).unionByName(b.select(*cols))
+    joined = placed.join(windows, ["upload_id", "level", "bucket"]).where(inside)
+    return joined.select("upload_id", "seq", "time", "window_index", "label")
 
 
 def activity_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:

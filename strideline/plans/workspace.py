@@ -16,10 +16,14 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strideline.config import DEFAULT_MODEL, DEFAULT_SIGNAL, DEFAULT_SPLIT, ModelParams, SignalParams, SplitParams
 from strideline.sources.tables import read_table
 
+# Columns that layers are partitioned by, all text.
+TEXT_FOLDERS = {"member", "split"}
+
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the session."""
@@ -38,6 +42,18 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def input_version(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the names, sizes and times of all files under ``tables_dir``; it changes when a table does."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 class Workspace:
     """Stored layers of one corpus (one folder of input tables) for one application run."""
 
@@ -78,7 +94,12 @@ class Workspace:
         return _fs_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Read a layer; folder names such as ``member=007`` stay strings."""
+        found = self.spark.read.parquet(self.path(name))
+        if all(found.schema[c].dataType == T.StringType() for c in TEXT_FOLDERS & set(found.columns)):
+            return found
+        fields = [T.StructField(f.name, T.StringType() if f.name in TEXT_FOLDERS else f.dataType) for f in found.schema]
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as layer ``name``, replacing a previous version, and read it back."""
@@ -111,16 +132,23 @@ def locked(fn):
     return run
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, ...], Workspace] = {}
 _WORKSPACES_LOCK = threading.Lock()
 
 
-def workspace_for(spark: SparkSession, tables_dir: str) -> Workspace:
-    """The workspace of ``tables_dir`` for this application, created once."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+def workspace_for(spark: SparkSession, tables_dir: str, incremental: bool = False) -> Workspace:
+    """The workspace of ``tables_dir`` for this application.
+
+    A change of the input files leads to a new workspace, so no job reads layers of
+    older input.  Incremental jobs keep one workspace and merge the changes into it.
+    """
+    version = "incremental" if incremental else input_version(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, version)
     with _WORKSPACES_LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None or ws.spark is not spark:
-            ws = Workspace(spark, tables_dir)
+            digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+            root = f"{checkpoint_base(spark)}/strideline/{spark.sparkContext.applicationId}/{digest}-{version}"
+            ws = Workspace(spark, tables_dir, root)
             _WORKSPACES[key] = ws
     return ws

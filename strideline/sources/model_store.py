@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from strideline.config import FEATURE_NAMES
 from strideline.operators.model import LinearModel
 
-# Model tables are small by nature; refuse to pull anything larger to the Spark driver.
-MAX_MODEL_ROWS = 10_000
-
 
 class ModelError(ValueError):
     """A stored model version is missing or incomplete."""
@@ -31,7 +28,7 @@ def model_rows(weights: DataFrame, model_id: int | None = None) -> list:
     """Rows of one version (default: latest ``created_at``), validated, ordered by position."""
     mid = latest_model_id(weights) if model_id is None else int(model_id)
     version = _versions(weights).where(F.col("model_id") == F.lit(mid))
-    rows = version.limit(MAX_MODEL_ROWS + 1).collect()
+    rows = version.limit(len(FEATURE_NAMES) + 1).collect()
     if not rows:
         raise ModelError(f"unknown model_id {mid}")
     validate(rows, mid)
@@ -73,14 +70,9 @@ def model_table(weights: DataFrame, model_id: int | None = None) -> DataFrame:
 
 def all_models(weights: DataFrame) -> list[tuple[int, object, LinearModel]]:
     """Every stored version with its creation time, each checked."""
-    versions = weights.select("model_id", "created_at").distinct().limit(MAX_MODEL_ROWS + 1).collect()
-    if len(versions) > MAX_MODEL_ROWS:
-        raise ModelError("too many model versions to score at once")
-    out = []
-    for v in sorted(versions, key=lambda r: r["model_id"]):
-        out.append((int(v["model_id"]), v["created_at"], load_model(weights, v["model_id"])))
-    return out
-
-
-def save_model(model_df: DataFrame, path: str) -> None:
-    model_df.coalesce(1).write.mode("overwrite").parquet(path)
+    versions: dict[int, list] = {}
+    for row in _versions(weights).orderBy("model_id", "position").collect():
+        versions.setdefault(int(row["model_id"]), []).append(row)
+    for mid, rows in versions.items():
+        validate(rows, mid)
+    return [(mid, rows[0]["created_at"], LinearModel.from_rows(rows)) for mid, rows in versions.items()]

@@ -71,14 +71,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream.
 
-    The stream watches ``root`` for files named like the table, so new Parquet
-    files dropped next to it (``<name>*.parquet``) are picked up as they arrive.
+    The table may be a file or a folder of part files.  New Parquet files in the
+    folder, or next to the file (``<name>*.parquet``), are picked up as they arrive.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(os.path.join(root, f"{name}*.parquet"))

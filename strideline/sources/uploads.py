@@ -103,5 +103,5 @@ def header_profile(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     return j.groupBy("layout").agg(
         F.first("status").alias("status"),
         F.count(F.lit(1)).alias("uploads"),
-        F.array_sort(F.array_distinct(F.collect_list("app_version"))).alias("app_versions"),
+        F.array_sort(F.array_distinct(F.collect_set("app_version"))).alias("app_versions"),
     )
