@@ -114,16 +114,16 @@ def repeated_words(streams: DataFrame, run_words: int) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, run_words: int = 6, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The main text of every page: ``id_col``, ``url``, ``text`` and ``repeated_words``.
+    """The main text of every page: ``id_col``, ``url`` and ``text``.
 
     The text is that of the page's articles, without menus, headers, footers,
     sidebars, notices, adverts, forms, comments, scripts and styles.  A page without
     an article gives the blocks that no element marks as boilerplate, less the words
-    in runs of ``run_words`` that other pages of the host repeat.  White space in a
-    block becomes one space, and so does the border between blocks.
-    ``repeated_words`` counts the words outside articles that were found repeated.
+    in runs of ``run_words`` that other pages of the host repeat outside articles.
+    White space in a block becomes one space, and so does the border between blocks.
 
-    * Articles may repeat on a host; their text always stays whole.
+    * Articles may repeat on a host; their text always stays whole, and such pages
+      are never shuffled.
     * A missing page is empty, and so is its text.  Pages with a missing URL share
       the empty host.
     * Rows that repeat an id each get a row and do not repeat each other.
@@ -131,36 +131,37 @@ def extract_main_text(pages: DataFrame, run_words: int = 6, id_col: str = "page_
     keyed = pages.select(id_key(id_col).alias("_page"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("_html"))
 
     def outside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Words outside articles, and which of them may belong to the text."""
         for batch in batches:
             blocks = [page_blocks(html) for html in batch.pop("_html")]
-            yield batch.assign(_words=[[w for zone, text in b if zone != "main" for w in text.split()] for b in blocks])
+            words = [[(w, zone == "other") for zone, text in b if zone != "main" for w in text.split()] for b in blocks]
+            has_article = [any(zone == "main" for zone, _ in b) for b in blocks]
+            yield batch.assign(_article=has_article, _words=[[w for w, _ in x] for x in words], _open=[[o for _, o in x] for x in words])
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def articles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [[text for zone, text in page_blocks(html) if zone == "main"] for html in batch.pop("_html")]
+            yield batch.assign(text=[" ".join(p) for p in parts])[[bool(p) for p in parts]]
+
+    def unique_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for html, starts in zip(batch.pop("_html"), batch.pop("_starts")):
-                blocks = page_blocks(html)
+            for words, is_open, starts in zip(batch.pop("_words"), batch.pop("_open"), batch.pop("_starts")):
                 gone = set() if starts is None else {at + k for at in starts for k in range(run_words)}
-                if any(zone == "main" for zone, _ in blocks):
-                    kept = [text for zone, text in blocks if zone == "main"]
-                else:
-                    kept, at = [], 0
-                    for zone, text in blocks:
-                        words = text.split()
-                        kept += [w for k, w in enumerate(words, at) if zone == "other" and k not in gone]
-                        at += len(words)
-                out.append((" ".join(kept), len(gone)))
-            batch[["text", "repeated_words"]] = pd.DataFrame(out, columns=["text", "repeated_words"], index=batch.index, dtype=object)
-            yield batch
+                out.append(" ".join(w for k, (w, o) in enumerate(zip(words, is_open)) if o and k not in gone))
+            yield batch.assign(text=out)
 
     host, _ = host_and_path(F.col("url"))
-    streams = keyed.select("_page", host.alias("_host"), "_html").mapInPandas(outside, "_page long, _host string, _words array<string>")
-    repeated = repeated_words(streams.checkpoint(), run_words)
-    judged = keyed.join(repeated.hint("shuffle_hash"), "_page", "left")
-    return judged.mapInPandas(extract, "_page long, url string, text string, repeated_words long").select(key_to_id("_page", id_col), "url", "text", "repeated_words")
+    streams = keyed.select("_page", "url", host.alias("_host"), "_html").mapInPandas(
+        outside, "_page long, url string, _host string, _article boolean, _words array<string>, _open array<boolean>"
+    ).checkpoint()
+    texts = "_page long, url string, text string"
+    repeated = repeated_words(streams.select("_page", "_host", "_words"), run_words)
+    plain = streams.where("NOT _article").select("_page", "url", "_words", "_open").join(repeated, "_page", "left").mapInPandas(unique_runs, texts)
+    return keyed.mapInPandas(articles, texts).union(plain).select(key_to_id("_page", id_col), "url", "text")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of the whole ``pages`` table."""
     texts = extract_main_text(read_table(spark, tables_dir, "pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
