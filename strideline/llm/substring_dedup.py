@@ -38,6 +38,13 @@ def _pack_by_doc(docs: np.ndarray, positions: np.ndarray) -> list[tuple[int, byt
     return [(int(docs[a]), positions[a:b].astype("<i4").tobytes()) for a, b in zip(edges[:-1], edges[1:])]
 
 
+def _pack_by_part(docs: np.ndarray, positions: np.ndarray, parts: int) -> pd.DataFrame:
+    """One row per part of the documents with all their positions in it."""
+    part = docs % parts
+    rows = [(int(p), docs[part == p].astype("<i8").tobytes(), positions[part == p].astype("<i4").tobytes()) for p in np.unique(part)]
+    return pd.DataFrame(rows, columns=["_part", "_docs", "_places"], dtype=object)
+
+
 def _repeats(hashes: np.ndarray, docs: np.ndarray, positions: np.ndarray, earlier: bool) -> tuple[np.ndarray, ...]:
     """Order places by hash and place; mark those that repeat, and the first place of each hash.
 
@@ -115,12 +122,15 @@ class _Places:
 
 def _settle(places: DataFrame, width: int, earlier: bool) -> DataFrame:
     """Marks per document of all places that repeat across the corpus."""
+    parts_of_docs = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[tuple[bytes, ...]] = []
         for batch in batches:
             known = batch["_hashes"].isna()
-            yield batch.loc[known, ["_doc", "_marks"]]
+            marks = [np.frombuffer(m, "<i4") for m in batch.loc[known, "_marks"]]
+            owners = np.repeat(batch.loc[known, "_doc"].to_numpy(np.int64), [len(m) for m in marks])
+            yield _pack_by_part(owners, np.concatenate([np.empty(0, np.int32), *marks]), parts_of_docs)
             parts += zip(*(batch.loc[~known, c] for c in ("_hashes", "_docs", "_counts", "_positions")))
         hashes, ids, counts, positions = (b"".join(column) for column in zip(*parts)) if parts else [b""] * 4
         hashes = np.frombuffer(hashes, "<u8").reshape(-1, width)
@@ -128,11 +138,19 @@ def _settle(places: DataFrame, width: int, earlier: bool) -> DataFrame:
         positions = np.frombuffer(positions, "<i4")
         order, repeated, _ = _repeats(hashes, docs, positions, earlier)
         marked = order[repeated]
-        marked = marked[np.argsort(docs[marked], kind="stable")]
-        yield pd.DataFrame(_pack_by_doc(docs[marked], positions[marked]), columns=["_doc", "_marks"]).astype({"_doc": "int64"})
-
-    found = places.repartition("_bucket").mapInPandas(settle, "_doc long, _marks binary")
-    return found.groupBy("_doc").agg(F.collect_list("_marks").alias("_marks"))
+        yield _pack_by_part(docs[marked], positions[marked], parts_of_docs)
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packed = [pair for batch in batches for pair in zip(batch["_docs"], batch["_places"])]
+        docs, positions = (b"".join(column) for column in zip(*packed)) if packed else [b""] * 2
+        docs, positions = np.frombuffer(docs, "<i8"), np.frombuffer(positions, "<i4")
+        order = np.argsort(docs, kind="stable")
+        rows = _pack_by_doc(docs[order], positions[order])
+        yield pd.DataFrame([(doc, [marks]) for doc, marks in rows], columns=["_doc", "_marks"], dtype=object)
+
+    # Marks travel packed for many documents, so their rows do not multiply with the buckets.
+    found = places.repartition("_bucket").mapInPandas(settle, "_part int, _docs binary, _places binary")
+    return found.repartition("_part").mapInPandas(gather, "_doc long, _marks array<binary>")
 
 
 def _marks(parts) -> np.ndarray:
