@@ -10,7 +10,7 @@ occurs more than once are then extended to full length and compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,17 @@ PLACES = "_bucket int, _hashes binary, _docs binary, _counts binary, _positions
 FLUSH_WORDS = 2_000_000
 
 
+def _to_planes(values: np.ndarray, kind: str) -> bytes:
+    """Numbers as bytes, all lowest bytes first; the higher ones hardly differ, so the shuffle compresses them away."""
+    return values.astype(kind).view("u1").reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(parts: Iterable[bytes], kind: str) -> np.ndarray:
+    """The inverse of :func:`_to_planes` for several parts, end to end."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(p, "u1").reshape(size, -1).T.copy().view(kind).ravel() for p in parts)])
+
+
 def _pack_by_doc(docs: np.ndarray, positions: np.ndarray) -> list[tuple[int, bytes]]:
     """One row per document with its positions; ``docs`` is sorted."""
     if not len(docs):
@@ -115,7 +126,7 @@ class _Places:
                 d = docs[part]
                 starts = np.flatnonzero(np.append(True, d[1:] != d[:-1]))
                 lengths = np.diff(np.append(starts, len(d)))
-                packed = (hashes[part].tobytes(), d[starts].tobytes(), lengths.astype("<i4").tobytes(), positions[part].astype("<i4").tobytes())
+                packed = (hashes[part].tobytes(), _to_planes(d[starts], "<i8"), _to_planes(lengths, "<i4"), _to_planes(positions[part], "<i4"))
                 rows.append((b, *packed, None, None))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in PLACES.split(", ")]).astype({"_bucket": "int32", "_doc": "Int64"})
 
@@ -132,10 +143,10 @@ def _settle(places: DataFrame, width: int, earlier: bool) -> DataFrame:
             owners = np.repeat(batch.loc[known, "_doc"].to_numpy(np.int64), [len(m) for m in marks])
             yield _pack_by_part(owners, np.concatenate([np.empty(0, np.int32), *marks]), parts_of_docs)
             parts += zip(*(batch.loc[~known, c] for c in ("_hashes", "_docs", "_counts", "_positions")))
-        hashes, ids, counts, positions = (b"".join(column) for column in zip(*parts)) if parts else [b""] * 4
-        hashes = np.frombuffer(hashes, "<u8").reshape(-1, width)
-        docs = np.repeat(np.frombuffer(ids, "<i8"), np.frombuffer(counts, "<i4"))
-        positions = np.frombuffer(positions, "<i4")
+        hashes, ids, counts, positions = zip(*parts) if parts else [()] * 4
+        hashes = np.frombuffer(b"".join(hashes), "<u8").reshape(-1, width)
+        docs = np.repeat(_from_planes(ids, "<i8"), _from_planes(counts, "<i4"))
+        positions = _from_planes(positions, "<i4")
         order, repeated, _ = _repeats(hashes, docs, positions, earlier)
         marked = order[repeated]
         yield _pack_by_part(docs[marked], positions[marked], parts_of_docs)
