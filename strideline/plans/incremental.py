@@ -20,6 +20,9 @@ from strideline.sources import corpus, store
 
 KEY = list(corpus.KEY)
 FILE_COLUMNS = ["recording_id", "file_path", "header", "device", "recorded_at", "received_at"]
+SAMPLE_SCHEMA = "member string, recording string, seq long, time double, ax double, ay double, az double"
+# Every batch of a resumable ingest reads the lines once, so their number is fixed and not their size.
+BATCHES = 8
 
 
 def default_cutoff(recordings: DataFrame, share: float = 0.7):
@@ -40,83 +43,112 @@ class CorpusStore:
         self.raw_path = f"{self.root}/raw"
         self.pre_path = f"{self.root}/preprocessed"
         self.files_path = f"{self.root}/files"
+        self.pre_files_path = f"{self.root}/files_preprocessed"
         self.batches_path = f"{self.root}/batches"
         self.rejects_path = f"{self.root}/rejects"
-        self._merges = 0
 
     # -- state -------------------------------------------------------------
     def files(self) -> DataFrame:
         return self.spark.read.parquet(self.files_path)
 
+    def _layer(self, path: str) -> DataFrame:
+        return self.spark.read.schema(SAMPLE_SCHEMA).parquet(path).select(*corpus.SAMPLE_COLUMNS)
+
     def raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.raw_path).select(*corpus.SAMPLE_COLUMNS)
+        return self._layer(self.raw_path)
 
     def preprocessed(self) -> DataFrame:
-        return self.spark.read.parquet(self.pre_path).select(*corpus.SAMPLE_COLUMNS)
+        return self._layer(self.pre_path)
 
     def _log_batch(self, cutoff, changed_files: int) -> None:
         row = self.spark.createDataFrame([(cutoff, changed_files)], "cutoff timestamp, changed_files long")
         row.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(self.batches_path)
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/staging/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # -- initial load ------------------------------------------------------
+    def loaded(self) -> bool:
+        return store.exists(self.spark, f"{self.files_path}/_SUCCESS")
+
     def load(self, recordings: DataFrame, readings: DataFrame, cutoff, with_preprocessed: bool = False) -> None:
-        """Build the layers from the files received at or before ``cutoff``."""
+        """Build the layers from the files received at or before ``cutoff``.
+
+        The list of files is written last and marks the load as complete.
+        """
         first = recordings.where(F.col("received_at") <= F.lit(cutoff))
-        files = corpus.classify_files(first)
-        files.write.mode("overwrite").parquet(self.files_path)
-        accepted = self.files().where(F.col("reason").isNull())
-        corpus.samples_of(accepted, readings).write.mode("overwrite").partitionBy("member").parquet(self.raw_path)
+        files = self._stage(corpus.classify_files(first), "files")
+        corpus.samples_of(files.where(F.col("reason").isNull()), readings).write.mode("overwrite").partitionBy("member").parquet(self.raw_path)
         if with_preprocessed:
             processed, _ = preprocess(self.raw(), KEY, "seq", self.ws.signal)
             processed.write.mode("overwrite").partitionBy("member").parquet(self.pre_path)
+            files.write.mode("overwrite").parquet(self.pre_files_path)
         self._log_batch(cutoff, 0)
+        store.replace_dir(self.spark, f"{self.root}/staging/files", self.files_path)
 
     # -- merge -------------------------------------------------------------
-    def merge(self, recordings: DataFrame, readings: DataFrame, cutoff) -> list[tuple[str, str]]:
-        """Merge the files received after ``cutoff``; return the changed recording keys."""
+    def _changed(self, new: DataFrame, old: DataFrame, name: str) -> DataFrame:
+        """Recordings whose file version or acceptance differs between two lists of files, stored."""
+        o = old.select("file_path", F.col("recording_id").alias("o_id"), F.col("reason").alias("o_reason"))
+        differs = ~F.col("o_id").eqNullSafe(F.col("recording_id")) | ~F.col("o_reason").eqNullSafe(F.col("reason"))
+        return self._stage(new.join(o, "file_path", "left").where(differs).select(*KEY).distinct(), name)
+
+    def _rewrite(self, path: str, changed: DataFrame, fresh: DataFrame, name: str) -> None:
+        """Replace the changed recordings of a layer; only the folders of their members are written."""
+        members = changed.select("member").distinct()
+        kept = self._layer(path).join(members, "member", "left_semi").join(changed, KEY, "left_anti")
+        staging = f"{self.root}/staging/{name}"
+        kept.unionByName(fresh.select(*corpus.SAMPLE_COLUMNS)).write.mode("overwrite").partitionBy("member").parquet(staging)
+        # Folder names only, for the renames.
+        store.replace_partitions(self.spark, path, staging, "member", [r["member"] for r in members.collect()])
+
+    def merge(self, recordings: DataFrame, readings: DataFrame, cutoff) -> int:
+        """Merge the files received after ``cutoff``; returns the number of changed recordings.
+
+        The list of files is replaced last: a merge stopped before that is repeated as a whole.
+        """
         store.restore_partitions(self.spark, self.raw_path)
         batch = recordings.where(F.col("received_at") > F.lit(cutoff)).select(*FILE_COLUMNS)
-        old = self.files()
-        candidates = old.select(*FILE_COLUMNS).unionByName(batch)
-        new = corpus.classify_files(candidates)
-        o = old.select("file_path", F.col("recording_id").alias("o_id"), F.col("reason").alias("o_reason"))
-        n = new.select("file_path", "member", "recording", F.col("recording_id").alias("n_id"), F.col("reason").alias("n_reason"))
-        diff = n.join(o, "file_path", "full_outer").where(
-            ~F.col("o_id").eqNullSafe(F.col("n_id")) | ~F.col("o_reason").eqNullSafe(F.col("n_reason"))
-        )
-        changed = [(r["member"], r["recording"]) for r in diff.select(*KEY).distinct().collect()]
-        self._merges += 1
-        staging_files = f"{self.root}/staging/files-{self._merges}"
-        new.write.mode("overwrite").parquet(staging_files)
-        if changed:
-            keys = self.spark.createDataFrame(changed, "member string, recording string")
-            members = sorted({m for m, _ in changed})
-            accepted = self.spark.read.parquet(staging_files).where(F.col("reason").isNull())
-            fresh = corpus.samples_of(accepted.join(F.broadcast(keys), KEY, "left_semi"), readings)
-            kept = self.raw().where(F.col("member").isin(members)).join(F.broadcast(keys), KEY, "left_anti")
-            staging = f"{self.root}/staging/raw-{self._merges}"
-            kept.unionByName(fresh).write.mode("overwrite").partitionBy("member").parquet(staging)
-            store.replace_partitions(self.spark, self.raw_path, staging, "member", members)
-        store.replace_dir(self.spark, staging_files, self.files_path)
-        self._log_batch(cutoff, len(changed))
-        return changed
-
-    def refresh_preprocessed(self, changed: list[tuple[str, str]]) -> DataFrame:
-        """Recompute the preprocessed rows of changed recordings; return newly rejected ones."""
-        if not changed:
-            return self.spark.createDataFrame([], "kind string, ref string, reason string")
+        new = self._stage(corpus.classify_files(self.files().select(*FILE_COLUMNS).unionByName(batch)), "files")
+        changed = self._changed(new, self.files(), "changed")
+        n = changed.count()
+        if n:
+            accepted = new.where(F.col("reason").isNull()).join(changed, KEY, "left_semi")
+            self._rewrite(self.raw_path, changed, corpus.samples_of(accepted, readings), "raw")
+        self._log_batch(cutoff, n)
+        store.replace_dir(self.spark, f"{self.root}/staging/files", self.files_path)
+        return n
+
+    def refresh_preprocessed(self) -> int:
+        """Bring the preprocessed layer up to the raw one; returns the number of recomputed recordings.
+
+        The layer keeps its own list of the files it was made from.  What differs from
+        the raw layer's list is recomputed, whichever merges came in between.
+        """
         store.restore_partitions(self.spark, self.pre_path)
-        keys = self.spark.createDataFrame(changed, "member string, recording string")
-        members = sorted({m for m, _ in changed})
-        raw = self.raw().join(F.broadcast(keys), KEY, "left_semi")
-        processed, rejected = preprocess(raw, KEY, "seq", self.ws.signal)
-        kept = self.preprocessed().where(F.col("member").isin(members)).join(F.broadcast(keys), KEY, "left_anti")
-        staging = f"{self.root}/staging/preprocessed-{self._merges}"
-        kept.unionByName(processed.select(*corpus.SAMPLE_COLUMNS)).write.mode("overwrite").partitionBy("member").parquet(staging)
-        store.replace_partitions(self.spark, self.pre_path, staging, "member", members)
-        return rejected.select(
-            F.lit("recording").alias("kind"), F.concat_ws("/", "member", "recording").alias("ref"), "reason"
-        )
+        files = self.files()
+        known = store.exists(self.spark, f"{self.pre_files_path}/_SUCCESS")
+        changed = self._changed(files, self.spark.read.parquet(self.pre_files_path) if known else files.limit(0), "changed-preprocessed")
+        n = changed.count()
+        if n:
+            processed, rejected = preprocess(self.raw().join(changed, KEY, "left_semi"), KEY, "seq", self.ws.signal)
+            self._rewrite(self.pre_path, changed, processed, "preprocessed")
+            self._replace_rejects(changed, rejected)
+            self._stage(files, "files-preprocessed")
+            store.replace_dir(self.spark, f"{self.root}/staging/files-preprocessed", self.pre_files_path)
+        return n
+
+    def _replace_rejects(self, changed: DataFrame, rejected: DataFrame) -> None:
+        """Put the rejects of the changed recordings in place of their earlier ones."""
+        ref = F.concat_ws("/", "member", "recording").alias("ref")
+        rows = rejected.select(F.lit("recording").alias("kind"), ref, "reason")
+        path = f"{self.rejects_path}/recording"
+        if store.exists(self.spark, path):
+            rows = self.spark.read.parquet(path).join(changed.select(ref), "ref", "left_anti").unionByName(rows)
+        self._stage(rows, "rejects")
+        store.replace_dir(self.spark, f"{self.root}/staging/rejects", path)
 
 
 def upsert_corpus(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
@@ -125,7 +157,7 @@ def upsert_corpus(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFram
     recordings, readings = ws.table("recordings"), ws.table("readings")
     cutoff = cutoff or default_cutoff(recordings)
     st = CorpusStore(ws, f"upsert-{int(cutoff.timestamp() * 1e6)}")
-    if not store.exists(spark, f"{st.files_path}/_SUCCESS"):
+    if not st.loaded():
         st.load(recordings, readings, cutoff)
     st.merge(recordings, readings, cutoff)
     ws.write(corpus.file_rejects(st.files()), f"upsert-{int(cutoff.timestamp() * 1e6)}-rejects")
@@ -139,23 +171,23 @@ def refresh_preprocessed_layer(spark: SparkSession, tables_dir: str, cutoff=None
     cutoff = cutoff or default_cutoff(recordings)
     tag = f"refresh-{int(cutoff.timestamp() * 1e6)}"
     st = CorpusStore(ws, tag)
-    if not store.exists(spark, f"{st.files_path}/_SUCCESS"):
+    if not st.loaded():
         st.load(recordings, readings, cutoff, with_preprocessed=True)
-    changed = st.merge(recordings, readings, cutoff)
-    rejected = st.refresh_preprocessed(changed)
-    rejected.write.mode("append").parquet(f"{st.root}/rejects/recording")
+    st.merge(recordings, readings, cutoff)
+    st.refresh_preprocessed()
     return st.preprocessed()
 
 
 class ResumableIngest:
     """Arrival-ordered batch ingest with a commit record per batch.
 
+    A batch has ``batch_files`` files, by default an eighth of all.
     ``run`` processes batches in order, skipping committed ones; a batch writes
     its file versions and their distinct lines to its own folder, then commits.
     ``finish`` builds the raw layer from committed batches only.
     """
 
-    def __init__(self, ws: Workspace, name: str = "resume-ingest", batch_files: int = 16):
+    def __init__(self, ws: Workspace, name: str = "resume-ingest", batch_files: int | None = None):
         self.ws = ws
         self.spark = ws.spark
         self.root = ws.path(name)
@@ -166,7 +198,8 @@ class ResumableIngest:
         if not store.exists(self.spark, f"{path}/_SUCCESS"):
             rec = self.ws.table("recordings").select(*FILE_COLUMNS)
             ranked = dense_positions(rec, [], ["received_at", "recording_id"], out="arrival")
-            ranked.withColumn("batch", F.expr(f"arrival div {int(self.batch_files)}")).write.mode("overwrite").parquet(path)
+            size = self.batch_files or -(-rec.count() // BATCHES) or 1
+            ranked.withColumn("batch", F.expr(f"arrival div {int(size)}")).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def committed(self, batch: int) -> bool:
@@ -209,7 +242,7 @@ class ResumableIngest:
         return self.ws.layer("resume-ingest-layer", lambda: layer, ("member",)).select(*corpus.SAMPLE_COLUMNS)
 
 
-def resume_corpus_ingest(spark: SparkSession, tables_dir: str, batch_files: int = 16) -> DataFrame:
+def resume_corpus_ingest(spark: SparkSession, tables_dir: str, batch_files: int | None = None) -> DataFrame:
     """Raw layer built by resumable, arrival-ordered batches."""
     job = ResumableIngest(workspace_for(spark, tables_dir, incremental=True), batch_files=batch_files)
     job.run()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strideline.functions import headers, names
 
 KEY = ("member", "recording")
+LINES_PER_BLOCK = 1_000_000
 SAMPLE_COLUMNS = ("member", "recording", "seq", "time", "ax", "ay", "az")
 
 
@@ -110,13 +111,12 @@ def samples_of(accepted: DataFrame, readings: DataFrame) -> DataFrame:
     Copies of a line (same ``recording_id`` and ``row_no``) count once; NaN
     becomes NULL.  The accepted-file table is one row per file, so the planner
     broadcasts it when it is small and shuffles otherwise.  The copies are then
-    removed after an explicit shuffle on ``(recording_id, row_no)``: clustering
-    on ``recording_id`` alone would also satisfy the de-duplication and would
-    leave a very long recording in one task (and keep adaptive execution from
-    splitting it in the join).
+    removed after a shuffle on blocks of lines, so a very long recording is spread
+    over many tasks while a short one stays whole and reaches few files of its member.
     """
     lines = readings.join(accepted.select("recording_id", "member", "recording"), "recording_id")
-    lines = lines.repartition("recording_id", "row_no").dropDuplicates(["recording_id", "row_no"])
+    block = F.expr(f"row_no div {LINES_PER_BLOCK}")
+    lines = lines.withColumn("_block", block).repartition("recording_id", "_block").dropDuplicates(["recording_id", "_block", "row_no"])
     return lines.select(
         "member",
         "recording",

@@ -85,6 +85,14 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def markers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the markers in a folder, in order."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(int(f.getPath().getName()) for f in fs.listStatus(p) if f.getPath().getName().isdigit())
+
+
 def replace_dir(spark: SparkSession, staging: str, target: str) -> None:
     """Put the folder ``staging`` in place of ``target`` (both written by the caller)."""
     jvm = spark.sparkContext._jvm

@@ -13,6 +13,7 @@ from strideline.operators import iir
 from strideline.plans import incremental, modeling, signals, uploads
 from strideline.plans.incremental import ResumableIngest
 from strideline.plans.workspace import Workspace
+from strideline.sources import store
 from strideline.streaming import corpus_stream, upload_stream
 from tests.conftest import rows
 
@@ -163,3 +164,46 @@ def test_partition_swap_recovers(spark, tmp_path):
     store.replace_partitions(spark, table, staging, "member", ["a"])
     got = sorted(map(tuple, spark.read.parquet(table).select("member", "v").collect()))
     assert got == [("a", 10), ("b", 2)]
+
+
+def test_late_lines_and_stops_leave_the_batch_result(spark, tables):
+    """Lines split around the upload records, and a stop before an update's commit."""
+    ws = Workspace(spark, tables, root=f"{spark.conf.get('spark.checkpoint.dir', '/tmp/checkpoints')}/stream-late-{os.getpid()}")
+    job = upload_stream.UploadStream(ws)
+    lines = ws.table("upload_lines")
+    early = F.col("line_no") < 700
+    job.on_lines(lines.where(early), 0)
+    assert job.drain() == 0
+    job.on_uploads(ws.table("uploads"), 0)
+    assert job.drain() > 0
+    job.on_lines(lines.where(~early), 1)
+    before = rows(job.predictions().collect())
+    write_marker, store.write_marker = store.write_marker, None
+    try:
+        with pytest.raises(TypeError):
+            job.drain()
+    finally:
+        store.write_marker = write_marker
+    assert rows(job.predictions().collect()) == before
+    again = upload_stream.UploadStream(ws)
+    assert again.drain() > 0 and again.drain() == 0
+    batch = uploads.classify_uploads(spark, tables)
+    assert rows(again.predictions().collect()) == rows(batch.collect())
+    hours = batch.join(ws.table("uploads").select("upload_id", F.date_trunc("hour", "recorded_at").alias("hour")).distinct(), "upload_id")
+    expected = hours.groupBy("hour").agg(
+        F.countDistinct("upload_id"), F.sum((F.col("label") == "walking").cast("long")), F.sum((F.col("label") == "jumping").cast("long"))
+    )
+    assert rows(again.hourly_counts().collect()) == rows(expected.collect())
+
+
+def test_refresh_after_a_stop_between_merge_and_refresh(spark, tables):
+    ws = Workspace(spark, tables, root=f"{spark.conf.get('spark.checkpoint.dir', '/tmp/checkpoints')}/refresh-stop-{os.getpid()}")
+    recordings, readings = ws.table("recordings"), ws.table("readings")
+    cutoff = incremental.default_cutoff(recordings)
+    incremental.CorpusStore(ws, "stopped").load(recordings, readings, cutoff, with_preprocessed=True)
+    assert incremental.CorpusStore(ws, "stopped").merge(recordings, readings, cutoff) > 0
+    restarted = incremental.CorpusStore(ws, "stopped")
+    assert restarted.merge(recordings, readings, cutoff) == 0
+    assert restarted.refresh_preprocessed() > 0
+    assert restarted.refresh_preprocessed() == 0
+    assert rows(restarted.preprocessed().collect(), places=5) == rows(signals.preprocess_corpus(spark, tables).collect(), places=5)
