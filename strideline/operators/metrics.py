@@ -74,3 +74,27 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
 def log_loss(scored: DataFrame, label: str = "label", probability: str = "probability") -> DataFrame:
     loss = true_class_log_loss(F.col(label), F.col(probability))
     return scored.agg(F.count(F.lit(1)).alias("windows"), F.avg(loss).alias("log_loss"))
+
+
+def calibration(scored: DataFrame, bins: int = 10, label: str = "label", probability: str = "probability") -> DataFrame:
+    """Predicted against observed share of class 1 in equal ranges of the probability.
+
+    Bin ``b`` reaches from ``b / bins`` up to the next bound, which only the last one
+    includes.  Bins without windows have zero counts and no shares.
+    """
+    place = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int")
+    found = scored.groupBy(place.alias("bin")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count(F.when(F.col(label) == 1, 1)).alias("jumping_windows"),
+        F.avg(probability).alias("mean_probability"),
+    )
+    every = scored.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return every.join(found, "bin", "left").select(
+        "bin",
+        (F.col("bin") / bins).alias("lower"),
+        ((F.col("bin") + 1) / bins).alias("upper"),
+        F.coalesce("windows", F.lit(0)).alias("windows"),
+        F.coalesce("jumping_windows", F.lit(0)).alias("jumping_windows"),
+        "mean_probability",
+        (F.col("jumping_windows") / F.col("windows")).alias("jumping_share"),
+    )

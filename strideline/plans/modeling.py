@@ -159,6 +159,12 @@ def log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.log_loss(_scored(spark, tables_dir))
 
 
+def model_calibration(spark: SparkSession, tables_dir: str, bins: int = 10, split: str | None = None) -> DataFrame:
+    """Whether the deployed model's probabilities can be trusted, over all stored windows or one split."""
+    scored = _scored(spark, tables_dir)
+    return met.calibration(scored if split is None else scored.where(F.col("split") == split), bins)
+
+
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of stored windows the deployed model classifies correctly."""
     return met.accuracy(_scored(spark, tables_dir))

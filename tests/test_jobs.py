@@ -207,3 +207,10 @@ def test_refresh_after_a_stop_between_merge_and_refresh(spark, tables):
     assert restarted.refresh_preprocessed() > 0
     assert restarted.refresh_preprocessed() == 0
     assert rows(restarted.preprocessed().collect(), places=5) == rows(signals.preprocess_corpus(spark, tables).collect(), places=5)
+
+
+def test_calibration_counts_all_windows(spark, tables):
+    whole = modeling.model_calibration(spark, tables)
+    assert whole.agg(F.sum("windows")).first()[0] == modeling.predict_proba(spark, tables).count()
+    parts = [modeling.model_calibration(spark, tables, split=s).agg(F.sum("windows")).first()[0] for s in ("train", "val", "test")]
+    assert sum(parts) == whole.agg(F.sum("windows")).first()[0]

@@ -86,3 +86,14 @@ def test_confusion_matrix_zero_filled(spark):
     assert got == {(0, 0): 2, (0, 1): 0, (1, 0): 1, (1, 1): 0}
     assert metrics.accuracy(scored).collect()[0]["accuracy"] == pytest.approx(2 / 3)
     assert F is not None
+
+
+def test_calibration_bins(spark):
+    from strideline.operators.metrics import calibration
+
+    scored = spark.createDataFrame([(0, 0.0), (1, 0.2), (0, 0.24), (1, 0.5), (1, 1.0), (1, 0.8)], "label int, probability double")
+    got = {r.bin: tuple(r)[1:] for r in calibration(scored, bins=4).collect()}
+    assert got[0] == (0.0, 0.25, 3, 1, pytest.approx(0.44 / 3), pytest.approx(1 / 3))
+    assert got[1] == (0.25, 0.5, 0, 0, None, None)
+    assert got[2] == (0.5, 0.75, 1, 1, 0.5, 1.0)
+    assert got[3] == (0.75, 1.0, 2, 2, pytest.approx(0.9), 1.0)
