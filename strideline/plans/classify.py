@@ -22,7 +22,7 @@ from strideline.operators.highpass import preprocess
 from strideline.operators.model import LinearModel, margin, predicted_class
 from strideline.plans.workspace import Workspace, locked
 from strideline.sources import uploads as up
-from strideline.sources.model_store import load_model
+from strideline.sources.model_store import latest_model_id, load_model
 
 KEY = ["upload_id"]
 PREDICTION_COLUMNS = ("upload_id", "window_index", "start_time_s", "end_time_s", "label", "label_numeric")
@@ -81,23 +81,38 @@ def label_windows(windows: DataFrame, model: LinearModel) -> DataFrame:
     return scored.withColumn("label", class_name(F.col("label_numeric")))
 
 
-def predictions(ws: Workspace) -> DataFrame:
-    """One labelled row per full window of each accepted upload."""
-
-    def build():
-        feats = window_features(upload_preprocessed(ws), KEY, "seq", ws.signal, with_bounds=True)
-        return label_windows(feats, current_model(ws)).select(*PREDICTION_COLUMNS)
-
-    return ws.layer("predictions", build)
-
-
 def window_features_of_uploads(ws: Workspace) -> DataFrame:
+    """Forty features and time bounds of every full window of each accepted upload."""
     return ws.layer(
         "upload_window_features",
-        lambda: window_features(upload_preprocessed(ws), KEY, "seq", ws.signal),
+        lambda: window_features(upload_preprocessed(ws), KEY, "seq", ws.signal, with_bounds=True),
     )
 
 
+def scorable_windows(ws: Workspace) -> DataFrame:
+    """Windows of uploads that a model can score."""
+    return window_features_of_uploads(ws).where(all_features_present())
+
+
+def _labelled(ws: Workspace, model: LinearModel, model_id: int) -> DataFrame:
+    found = label_windows(window_features_of_uploads(ws), model)
+    return found.select(*PREDICTION_COLUMNS, F.lit(model_id).cast("long").alias("model_id"))
+
+
+def predictions(ws: Workspace) -> DataFrame:
+    """One labelled row per full window of each accepted upload, stored with the model version that labelled it."""
+    stored = ws.layer("predictions", lambda: _labelled(ws, current_model(ws), latest_model_id(ws.table("model_weights"))))
+    return stored.select(*PREDICTION_COLUMNS)
+
+
+def refresh_predictions(ws: Workspace, model_id: int) -> None:
+    """Replace the stored predictions if another model version than ``model_id`` made any of them."""
+    with ws.lock_for("layer:predictions"):
+        if ws.has("predictions") and not ws.read("predictions").where(F.col("model_id") != model_id).isEmpty():
+            ws.write(_labelled(ws, load_model(ws.table("model_weights"), model_id), model_id), "predictions")
+    predictions(ws)
+
+
 def activity_summary(preds: DataFrame, window_seconds: int) -> DataFrame:
     return preds.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_windows"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strideline.config import CHANNELS, STATISTICS
 from strideline.operators.median import exact_medians
 from strideline.operators.ordered import GROUP, attach_halo, home_rows
 from strideline.plans import classify, signals, training
-from strideline.plans.workspace import workspace_for
+from strideline.plans.workspace import Workspace, workspace_for
 
 KEY = list(training.KEY)
 
@@ -76,6 +77,28 @@ def upload_signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_profile(classify.upload_samples(ws), ["upload_id"], ws.signal.block_samples)
 
 
+def _null_windows(ws: Workspace, source: str) -> DataFrame:
+    """Per recording and channel of one source, its windows and those with a missing feature."""
+    missing = {c: F.greatest(*[F.col(f"{c}_{s}").isNull() for s in STATISTICS]) for c in CHANNELS}
+    flags = training.window_feature_layer(ws).select(*KEY, *[m.alias(c) for c, m in missing.items()])
+    counts = flags.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(F.greatest(*CHANNELS)).alias("dropped_windows"),
+        *[F.count_if(c).alias(f"_{c}") for c in CHANNELS],
+    )
+    devices = training.files(ws).where(F.col("reason").isNull()).select(*KEY, "device")
+    channels = F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(f"_{c}").alias("null_windows")) for c in CHANNELS]))
+    each = counts.join(devices, KEY, "left").select(*KEY, "device", "windows", "dropped_windows", channels)
+    return each.select(F.lit(source).alias("source"), *KEY, "channel", "device", "windows", "null_windows", "dropped_windows")
+
+
+def window_reject_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows dropped for a missing feature, by channel, in the corpus and in device trials."""
+    ws = workspace_for(spark, tables_dir)
+    trials = Workspace(spark, tables_dir, ws.path("trials"), ws.signal, table_prefix="trial_")
+    return _null_windows(ws, "corpus").unionByName(_null_windows(trials, "trial"))
+
+
 def device_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness of accepted corpus recordings per recording device."""
     ws = workspace_for(spark, tables_dir)

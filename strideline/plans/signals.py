@@ -18,6 +18,7 @@ from strideline.operators import features as feat
 from strideline.operators import ordered, windows
 from strideline.operators.highpass import filter_eligibility, highpass as highpass_op
 from strideline.operators.ranking import top_k_per_group
+from strideline.operators.resample import resample
 from strideline.plans import training
 from strideline.plans.workspace import workspace_for
 from strideline.sources import corpus
@@ -150,6 +151,13 @@ def segment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wf.select(*KEY, "window_index", *FEATURE_NAMES)
 
 
+def resample_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filled recordings on an even time grid, stored by member."""
+    ws = workspace_for(spark, tables_dir)
+    stored = ws.layer("resampled", lambda: resample(fill_missing(spark, tables_dir), KEY, "seq", params=ws.signal), ("member",))
+    return stored.select(*KEY, "k", "time", *ordered.AXES)
+
+
 def recording_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty features over each whole preprocessed recording."""
     ws = workspace_for(spark, tables_dir)

@@ -65,6 +65,7 @@ class Workspace:
         signal: SignalParams = DEFAULT_SIGNAL,
         split: SplitParams = DEFAULT_SPLIT,
         model: ModelParams = DEFAULT_MODEL,
+        table_prefix: str = "",
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -75,6 +76,7 @@ class Workspace:
         self.signal = signal
         self.split = split
         self.model = model
+        self.table_prefix = table_prefix
         self.memo: dict[str, object] = {}
         self._locks: dict[str, threading.RLock] = {}
         self._locks_guard = threading.Lock()
@@ -85,7 +87,7 @@ class Workspace:
             return self._locks.setdefault(name, threading.RLock())
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return read_table(self.spark, self.tables_dir, f"{self.table_prefix}{name}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -17,11 +17,17 @@ def _versions(weights: DataFrame) -> DataFrame:
     return weights.dropDuplicates(["model_id", "position"])
 
 
-def latest_model_id(weights: DataFrame) -> int:
-    row = weights.agg(F.max_by("model_id", F.struct("created_at", "model_id")).alias("m")).collect()[0]
-    if row["m"] is None:
+def latest_model_ids(weights: DataFrame, n: int) -> list[int]:
+    """The ``n`` latest versions, newest first."""
+    versions = weights.where("model_id IS NOT NULL").groupBy("model_id").agg(F.max("created_at").alias("created_at"))
+    found = versions.orderBy(F.desc("created_at"), F.desc("model_id")).limit(n).collect()
+    if not found:
         raise ModelError("the model table holds no model")
-    return int(row["m"])
+    return [int(r["model_id"]) for r in found]
+
+
+def latest_model_id(weights: DataFrame) -> int:
+    return latest_model_ids(weights, 1)[0]
 
 
 def model_rows(weights: DataFrame, model_id: int | None = None) -> list:

@@ -43,6 +43,11 @@ SCHEMAS = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    "upload_manifests": T.StructType([
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("line_count", T.LongType()),
+        T.StructField("closed_at", T.TimestampType()),
+    ]),
     "model_weights": T.StructType([
         T.StructField("model_id", T.LongType()),
         T.StructField("created_at", T.TimestampType()),
@@ -55,6 +60,9 @@ SCHEMAS = {
     ]),
 }
 
+# Device trials have the same form as the corpus.
+SCHEMAS |= {f"trial_{name}": SCHEMAS[name] for name in ("recordings", "readings")}
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
