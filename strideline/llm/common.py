@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strideline.operators.ranking import top_k_per_group
+
 # A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -49,6 +51,22 @@ def join_hot(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
     return left.withColumn("_hot", tag).join(right.withColumn("_hot", tag), both, how).drop("_hot")
 
 
+def sample_classes(rows: DataFrame, class_col: str, each: int) -> DataFrame:
+    """At most ``each`` ids of every class, those with the smallest hashes: ``class_col`` and ``_id``.
+
+    The size of a class tells below which hash they lie, so that hardly more than
+    the wanted ids are sorted, however large the class.  Repeated rows count once.
+    """
+    order = F.xxhash64("_id")
+    known = rows.select(class_col, "_id").distinct()
+    below = F.lit(False)
+    for value, size in known.groupBy(class_col).agg(F.count(F.lit(1))).collect():
+        # Eight standard deviations above the wanted number, so that enough ids remain.
+        share = min(1.0, (each + 8 * each**0.5 + 16) / size)
+        below |= (F.col(class_col) == value) & (order <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+    return top_k_per_group(known.where(below).withColumn("_order", order), [class_col], ["_order", "_id"], each).select(class_col, "_id")
+
+
 def word_bytes(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8; bytes.split() cuts at exactly the ASCII white space."""
     return text.encode("utf-8", "surrogatepass").split() if text else []

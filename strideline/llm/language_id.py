@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.llm.common import id_key, key_to_id
-from strideline.operators.ranking import top_k_per_group
+from strideline.llm.common import id_key, key_to_id, sample_classes
 from strideline.sources.tables import read_table
 
 FEATURE_BITS = 13
@@ -128,8 +127,7 @@ def train_language_model(train: DataFrame, sample_rows: int = 4000, id_col: str
     if not languages:
         return LanguageModel([], np.zeros(FEATURES), np.zeros((0, FEATURES)), np.zeros(0))
     each = max(1, sample_rows // len(languages))
-    ranked = top_k_per_group(labelled.select("_lang", F.xxhash64("_id").alias("_order"), "_id"), ["_lang"], ["_order", "_id"], each)
-    chosen = ranked.select("_id").distinct().withColumn("_chosen", F.lit(True))
+    chosen = sample_classes(labelled, "_lang", each).select("_id").distinct().withColumn("_chosen", F.lit(True))
     rows = labelled.join(F.broadcast(chosen), "_id", "left")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

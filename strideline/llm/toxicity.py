@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.llm.common import WORD_PATTERN, id_key, key_to_id
-from strideline.operators.ranking import top_k_per_group
+from strideline.llm.common import WORD_PATTERN, id_key, key_to_id, sample_classes
 from strideline.sources.tables import read_table
 
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -159,7 +158,7 @@ def train_toxicity_model(
     marked = labels.where("toxic IN (0, 1)").select(id_key(id_col).alias("_id"), F.col("toxic").cast("int").alias("_toxic")).join(
         train.select(id_key(id_col).alias("_id")).distinct(), "_id", "left_semi"
     )
-    ranked = top_k_per_group(marked.select("_toxic", F.xxhash64("_id").alias("_order"), "_id"), ["_toxic"], ["_order", "_id"], sample_rows // 2)
+    ranked = sample_classes(marked, "_toxic", sample_rows // 2)
     chosen = F.broadcast(ranked.groupBy("_id").agg(F.max("_toxic").alias("_toxic")))
     texts = train.select(id_key(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).join(chosen, "_id").checkpoint()
     counts = dict(texts.groupBy("_toxic").count().collect())

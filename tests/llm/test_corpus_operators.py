@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from strideline.llm import chat_format, decontamination, exact_dedup, html_text, language_id, mixing, simhash, substring_dedup, toxicity, url_filter
+from strideline.llm.common import sample_classes
 from strideline.llm.components import connected_components
 
 DOC = "doc_id long, text string, source string, _id string, _text string, size string"
@@ -269,3 +270,14 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
         left = {r.doc_id for r in current.collect()}
         assert not left & {0, 1, 2, len(texts) - 1}
         assert bool(left) == (start is table)
+
+
+def test_samples_hold_the_ids_with_the_smallest_hashes(spark):
+    """A large class, a small one, repeated rows and an empty table."""
+    rows = spark.range(30000).selectExpr("id AS _id", "IF(id % 1000 = 0, 'rare', 'common') AS lang")
+    hashed = rows.withColumn("h", F.xxhash64("_id")).collect()
+    for each in (1, 20, 100):
+        expected = {(r["lang"], r["_id"]) for c in ("rare", "common") for r in sorted((r for r in hashed if r["lang"] == c), key=lambda r: r["h"])[:each]}
+        found = sample_classes(rows.union(rows), "lang", each).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert sample_classes(rows.where("_id < 0"), "lang", 5).isEmpty()
