@@ -1,9 +1,9 @@
-"""Benchmark items inside training documents, found by rare word runs and scored by alignment.
+"""Benchmark items inside training documents, found by shared word runs and scored by alignment.
 
-Runs of four words that an item shares with a document mark passages.  A seed that
-is frequent for its item says little and is left out.  The passage around the other
-seeds is aligned with the item (Smith-Waterman over words), so copies with changed,
-missing or added words still score high.
+Runs of four words that an item shares with a document mark passages.  Each passage
+is aligned with every item it shares a run with (Smith-Waterman over words), so
+copies with changed, missing or added words still score high.  Passages that many
+documents repeat are aligned once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.llm.common import id_key, key_to_id
+from strideline.llm.common import id_key, join_hot, key_to_id
 from strideline.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -100,9 +100,8 @@ def find_leaks(
     exact copy), ``start`` and ``end``, the range of the passage in the document's
     words.  Words are runs of letters and digits, compared without case.
 
-    A seed is left out where it occurs over ten times as often in the corpus as the
-    item's median seed.  A passage that reaches ``min_score`` has about half of the
-    item's words, and so rarer seeds than those.
+    A copy is found where it keeps at least one run of ``seed_words`` words, however
+    many documents hold the copy or the run.
 
     * Missing and empty texts, and items shorter than a seed, match nothing.
     * Items with the same text are all reported; rows that repeat an id count as one
@@ -134,37 +133,38 @@ def find_leaks(
                 if len(hits):
                     for part in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * longest) + 1):
                         start = max(0, int(part[0]) - longest)
-                        near = words[start : int(part[-1]) + seed_words + longest]
-                        out.append((doc, start, near, part, found[part].view(np.int64)))
-            yield pd.DataFrame(out, columns=["_doc", "_start", "_words", "_places", "_hashes"])
+                        near = " ".join(words[start : int(part[-1]) + seed_words + longest])
+                        out.append((doc, start, near, part - start, found[part].view(np.int64)))
+            yield pd.DataFrame(out, columns=["_doc", "_start", "_near", "_places", "_hashes"])
 
     texts = docs.select(id_key(id_col).alias("_doc"), F.col(text_col).cast("string").alias("_text"))
-    marked = texts.mapInPandas(passages, "_doc long, _start long, _words array<string>, _places array<long>, _hashes array<long>")
-    marked = marked.where(F.size("_places") > 0).checkpoint()
-    hits = marked.select("_doc", "_start", F.inline(F.arrays_zip(F.col("_places").alias("_place"), F.col("_hashes").alias("_hash"))))
-    counts = hits.groupBy("_hash").agg(F.count(F.lit(1)).alias("_count"))
-    counted = seeds.join(counts, "_hash", "left").withColumn("_count", F.coalesce("_count", F.lit(0)))
-    usual = counted.groupBy("_item").agg(F.median("_count").alias("_usual"))
-    rare = counted.join(usual, "_item").where("_count > 0 AND _count <= 10 * _usual + 10").select("_hash", "_item")
-    pairs = hits.join(rare, "_hash").groupBy("_doc", "_start", "_item").agg(F.min("_place").alias("_from"), F.max("_place").alias("_to"))
+    marked = texts.mapInPandas(passages, "_doc long, _start long, _near string, _places array<long>, _hashes array<long>")
+    marked = marked.withColumn("_passage", F.unhex(F.sha2("_near", 256))).checkpoint()
+    distinct = marked.select("_passage", "_near", "_places", "_hashes").dropDuplicates(["_passage"])
+    hits = distinct.select("_passage", F.inline(F.arrays_zip(F.col("_places").alias("_place"), F.col("_hashes").alias("_hash"))))
+    pairs = hits.join(seeds.select("_hash", "_item"), "_hash").groupBy("_passage", "_item").agg(F.min("_place").alias("_from"), F.max("_place").alias("_to"))
     texts_of = items.groupBy("_item").agg(F.min("_text").alias("_text"))
-    candidates = pairs.join(marked.select("_doc", "_start", "_words").distinct(), ["_doc", "_start"]).join(texts_of, "_item")
+    candidates = pairs.join(distinct.select("_passage", "_near"), "_passage").join(texts_of, "_item")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
                 item = tuple(WORD.findall(row["_text"].lower()))
-                first = max(0, row["_from"] - row["_start"] - len(item))
-                near = tuple(row["_words"][first : row["_to"] - row["_start"] + seed_words + len(item)])
+                first = max(0, row["_from"] - len(item))
+                near = tuple(row["_near"].split(" ")[first : row["_to"] + seed_words + len(item)])
+                # The score is at most the share of the item's words that the passage has.
+                if sum(map(set(near).__contains__, item)) < min_score * len(item):
+                    continue
                 share, start, end = align(near, item)
                 if share >= min_score:
-                    begin = row["_start"] + first
-                    out.append((row["_doc"], row["_item"], share, begin + start, begin + end))
-            yield pd.DataFrame(out, columns=["_doc", "_item", "score", "start", "end"])
+                    out.append((row["_passage"], row["_item"], share, first + start, first + end))
+            yield pd.DataFrame(out, columns=["_passage", "_item", "score", "_begin", "_end"])
 
-    scored = candidates.mapInPandas(score, "_doc long, _item long, score double, start long, end long")
-    best = scored.groupBy("_doc", "_item").agg(F.max(F.struct("score", (-F.col("start")).alias("_back"), "end")).alias("_best"))
+    scored = candidates.mapInPandas(score, "_passage binary, _item long, score double, _begin long, _end long")
+    found = join_hot(marked.select("_passage", "_doc", "_start"), scored, ["_passage"])
+    found = found.select("_doc", "_item", "score", (F.col("_start") + F.col("_begin")).alias("start"), (F.col("_start") + F.col("_end")).alias("end"))
+    best = found.groupBy("_doc", "_item").agg(F.max(F.struct("score", (-F.col("start")).alias("_back"), "end")).alias("_best"))
     return best.select(
         key_to_id("_doc", id_col), key_to_id("_item", "item_id"), "_best.score", (-F.col("_best._back")).alias("start"), F.col("_best.end").alias("end")
     )

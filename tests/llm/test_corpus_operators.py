@@ -114,6 +114,18 @@ def test_leaks_are_found_edited_or_not(spark):
     assert decontamination.find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_edited_copies_in_many_documents_are_leaks(spark):
+    """One edited copy in 50 documents, alone and beside exact copies."""
+    items = [" ".join(f"{name}{k}" for k in range(40)) for name in "ab"]
+    edited = [" ".join("changed" if k % 5 == 4 else w for k, w in enumerate(item.split())) for item in items]
+    texts = [f"{before} {edited[i % 2]}" for i, before in enumerate(prose(21, 100))] + [items[1]] * 3
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.find_leaks(docs(spark, texts), bench).collect()}
+    assert set(found) == {(i, i % 2) for i in range(100)} | {(i, 1) for i in range(100, 103)}
+    for (doc, item), r in found.items():
+        assert texts[doc].split()[r.start] == f"{'ab'[item]}0"
+
+
 def test_toxicity_on_texts_not_learned_from(spark):
     texts, labels = prose(7, 400), []
     for i in range(0, 400, 4):
