@@ -17,37 +17,52 @@ from strideline.llm.simhash import simhash_groups
 from strideline.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is in ``ids`` (``left_semi``) or not (``left_anti``); rows that repeat an id share its fate."""
-    listed = ids.select(F.col("doc_id").alias("_listed")).distinct()
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("_listed")), how)
+ROW = "_pipeline_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their own per row, stored so that it never changes; ids may be missing or repeated."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
+
+def _with_rows(keyed: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Documents whose row key is in ``rows`` (``left_semi``) or not (``left_anti``), without the key."""
+    return keyed.join(rows.select(ROW), ROW, how).drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language: missing ones and those without letters."""
-    found = identify_languages(docs, train_language_model(docs))
-    return _with_ids(docs, found.where(F.col("lang_pred") == UNKNOWN), "left_anti")
+    keyed = _keyed(docs)
+    found = identify_languages(keyed, train_language_model(keyed, id_col=ROW), id_col=ROW)
+    return _with_rows(keyed, found.where(F.col("lang_pred") == UNKNOWN), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _with_ids(docs, exact_duplicates(docs).where("kept"), "left_semi")
+    """Keep one document of each group of equal texts, that with the largest id."""
+    keyed = _keyed(docs)
+    found = exact_duplicates(keyed.select(F.struct("doc_id", ROW).alias("_key"), "text"), id_col="_key")
+    return _with_rows(keyed, found.where("kept").select(f"_key.{ROW}"), "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return _with_ids(docs, simhash_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi")
+    keyed = _keyed(docs)
+    groups = simhash_groups(keyed, id_col=ROW).select(ROW, "component_id").join(keyed.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("_first"))
+    return _with_rows(keyed, first.select(f"_first.{ROW}"), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    return _with_ids(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
+    keyed = _keyed(docs)
+    return _with_rows(keyed, find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), id_col=ROW), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the training mix takes, with the number of words of each in ``mix_words``, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("taken").alias("mix_words"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken"))).drop("_taken")
+    keyed = _keyed(docs)
+    taken = mix_sources(keyed, row_col=ROW).where("taken > 0").select(ROW, F.col("taken").alias("mix_words"))
+    return keyed.join(taken, ROW).select(*docs.columns, "mix_words")
 
 
 STAGES = [

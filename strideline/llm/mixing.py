@@ -86,6 +86,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many words of each document a mix of the given size and weights takes.
 
@@ -97,10 +98,11 @@ def mix_sources(
 
     * A missing text has size 0; such documents are never taken.
     * Documents without a source form one of their own.
-    * Repeated rows are documents of their own.  Other input columns are ignored.
+    * Repeated rows are documents of their own.  ``row_col`` may name a stored key that
+      tells them apart, a long per row, which is returned too.  Other columns are ignored.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("_row"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("_row"),
         F.col(id_col).alias("_id"),
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
@@ -119,7 +121,8 @@ def mix_sources(
     used = pieces.join(times, ["_source", "_block"], "left").groupBy("_row", "_id", "source", "_source", "size").agg(
         F.coalesce(F.sum(overlap * F.col("_times")), F.lit(0)).alias("taken")
     )
-    return join_hot(used, targets, ["_source"]).select(F.col("_id").alias(id_col), "source", "size", "source_size", "target", "taken")
+    key = [F.col("_row").alias(row_col)] if row_col else []
+    return join_hot(used, targets, ["_source"]).select(*key, F.col("_id").alias(id_col), "source", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -284,6 +284,31 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
         assert bool(left) == (start is table)
 
 
+def test_pipeline_tells_rows_with_equal_or_missing_ids_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    items, clean = prose(9, 3, "ghijk"), prose(31, 6)
+    spark.createDataFrame([*enumerate(items)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, clean[0]), (None, clean[1]), (None, "123"), (None, items[0]), (5, clean[2]), (5, clean[2]), (5, clean[3]), (6, clean[4]), (7, clean[4] + " end")]
+    table = spark.createDataFrame([(i, t, "aa", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(*names):
+        current = table
+        for name in names:
+            current = stages[name](spark, current, str(tmp_path))
+            assert current.columns == table.columns
+        return sorted(((r.doc_id, r.text) for r in current.collect()), key=str)
+
+    assert left("language_id") == sorted((r for r in rows if r[1] != "123"), key=str)
+    assert left("exact_dedup") == sorted(set(rows), key=str)
+    near = left("near_dedup")
+    assert near.count((5, clean[2])) == 1 and {(None, clean[0]), (None, clean[1]), (5, clean[3])} <= set(near)
+    assert left("decontaminate") == sorted((r for r in rows if r[1] != items[0]), key=str)
+    mixed = stages["mix_sources"](spark, spark.createDataFrame([(1, "a b " * 64, "s")] * 4, "doc_id long, text string, source string"), str(tmp_path))
+    assert [r.mix_words for r in mixed.collect()] == [128] * 4
+
+
 def test_samples_hold_the_ids_with_the_smallest_hashes(spark):
     """A large class, a small one, repeated rows and an empty table."""
     rows = spark.range(30000).selectExpr("id AS _id", "IF(id % 1000 = 0, 'rare', 'common') AS lang")
