@@ -31,9 +31,15 @@ def _with_rows(keyed: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: missing ones and those without letters."""
+    """Drop documents without any text in a language: missing ones and those without letters.
+
+    Where no document names its language, none can be learned, and all texts with letters stay.
+    """
     keyed = _keyed(docs)
-    found = identify_languages(keyed, train_language_model(keyed, id_col=ROW), id_col=ROW)
+    model = train_language_model(keyed, id_col=ROW)
+    if not model.languages:
+        return keyed.where(F.col("text").rlike(r"\p{L}")).drop(ROW)
+    found = identify_languages(keyed, model, id_col=ROW)
     return _with_rows(keyed, found.where(F.col("lang_pred") == UNKNOWN), "left_anti")
 
 

@@ -309,6 +309,14 @@ def test_pipeline_tells_rows_with_equal_or_missing_ids_apart(spark, tmp_path):
     assert [r.mix_words for r in mixed.collect()] == [128] * 4
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    import corpus_pipeline
+
+    texts = [None, "", "12 !", "word", "слово", "字 1"]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {3, 4, 5}
+
+
 def test_samples_hold_the_ids_with_the_smallest_hashes(spark):
     """A large class, a small one, repeated rows and an empty table."""
     rows = spark.range(30000).selectExpr("id AS _id", "IF(id % 1000 = 0, 'rare', 'common') AS lang")
