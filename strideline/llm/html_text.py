@@ -1,9 +1,9 @@
 """Main text of web pages, by page structure and text repeated across a host.
 
 Elements say most: what stands in an article belongs to the text, menus and the
-like do not.  Blocks outside both are judged by a suffix array of their host: the
-word streams of all its pages are cut into suffixes, sorted and compared, and words
-inside a run that another page repeats are boilerplate.  Only unique runs stay.
+like do not.  Blocks outside both are compared across their host: whole blocks and
+long runs of words that stand on several pages with other text of their own are
+boilerplate.  Phrases, quotations and mirrored pages stay.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.llm.common import id_key, join_hot, key_to_id
+from strideline.llm.common import WordRuns, id_key, join_hot, key_to_id
 from strideline.llm.url_filter import host_and_path
 from strideline.sources.tables import read_table
 
@@ -98,28 +100,71 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return parser.blocks
 
 
-def repeated_words(streams: DataFrame, run_words: int) -> DataFrame:
-    """Where word runs of a page occur on another page of its host.
+def page_parts(words: list[str], sizes: list[int], block_words: int, run_words: int) -> list[tuple[int, int]]:
+    """Start and end of what may repeat on other pages: whole blocks and runs of ``run_words`` inside a block.
 
-    ``streams`` has ``_page``, ``_host`` and ``_words``.  The suffixes of all streams
-    of a host, cut to ``run_words`` words, are grouped; a longer repeated substring
-    is a chain of such runs.  Returns ``_page`` and ``_starts``.
+    A block with fewer than ``block_words`` words counts together with those after it.
     """
-    starts = F.when(F.size("_words") >= run_words, F.sequence(F.lit(1), F.size("_words") - run_words + 1))
-    placed = streams.select("_page", "_host", "_words", F.explode(starts).alias("_start"))
-    suffixes = placed.select("_page", "_start", F.xxhash64("_host").alias("_at"), F.array_join(F.slice("_words", F.col("_start"), run_words), " ").alias("_suffix"))
-    seen = suffixes.groupBy("_at", "_suffix").agg(F.min("_page").alias("_least"), F.max("_page").alias("_most"))
-    shared = join_hot(suffixes, seen.where("_least < _most").select("_at", "_suffix"), ["_at", "_suffix"])
-    return shared.groupBy("_page").agg(F.collect_set(F.col("_start") - 1).alias("_starts"))
+    ends = np.cumsum(sizes, dtype=np.int64)
+    starts = ends - sizes
+    last = np.searchsorted(ends, starts + block_words)
+    parts = [(int(a), int(ends[k])) for a, k in zip(starts, last) if k < len(ends)]
+    return parts + [(k, k + run_words) for a, b in zip(starts.tolist(), ends.tolist()) for k in range(a, b - run_words + 1)]
 
 
-def extract_main_text(pages: DataFrame, run_words: int = 6, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def _on_several_pages(parts: DataFrame) -> DataFrame:
+    """The parts that stand on pages with different ids and different texts."""
+    ranges = [f(c).alias(f"{n}{c}") for c in ("_page", "_version") for f, n in ((F.min, "_least"), (F.max, "_most"))]
+    return parts.groupBy("_part").agg(*ranges).where("_least_page < _most_page AND _least_version < _most_version").select("_part")
+
+
+def _covered(spans: list | None) -> set[int]:
+    return {k for start, end in (() if spans is None else spans) for k in range(start, end)}
+
+
+def repeated_spans(streams: DataFrame, block_words: int, run_words: int) -> DataFrame:
+    """Boilerplate by repetition: ``_row`` and ``_spans``, pairs of start and end in the page's words.
+
+    A part is boilerplate where it stands on several pages that also have text which
+    no other page repeats.  Copies of a page have none, and so keep theirs.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row, page, version, host, words, sizes in batch.itertuples(index=False):
+                runs, site = WordRuns([w.encode("utf-8", "surrogatepass") for w in words]), f"{host or ''} ".encode("utf-8", "surrogatepass")
+                for start, end in page_parts(words, sizes, block_words, run_words):
+                    out.append((row, page, version, start, end, xxhash.xxh3_128_digest(site + runs.text[runs.starts[start] : runs.ends[end - 1]])))
+            yield pd.DataFrame(out, columns=["_row", "_page", "_version", "_start", "_end", "_part"])
+
+    def with_own_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = []
+            for is_article, is_open, spans in zip(batch["_article"], batch["_open"], batch["_spans"]):
+                gone = set() if is_article else _covered(spans)
+                own.append(bool(is_article) or any(o and k not in gone for k, o in enumerate(is_open)))
+            yield batch.loc[own, ["_row"]]
+
+    spans = F.collect_list(F.array("_start", "_end")).alias("_spans")
+    parts = streams.select("_row", "_page", "_version", "_host", "_words", "_sizes").mapInPandas(
+        cut, "_row long, _page long, _version long, _start long, _end long, _part binary"
+    )
+    repeated = join_hot(parts, _on_several_pages(parts), ["_part"]).checkpoint()
+    judged = streams.select("_row", "_article", "_open").join(repeated.groupBy("_row").agg(spans), "_row")
+    owners = judged.mapInPandas(with_own_text, "_row long")
+    boilerplate = _on_several_pages(repeated.join(owners, "_row"))
+    return join_hot(repeated, boilerplate, ["_part"]).groupBy("_row").agg(spans)
+
+
+def extract_main_text(pages: DataFrame, block_words: int = 6, run_words: int = 50, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``id_col``, ``url`` and ``text``.
 
     The text is that of the page's articles, without menus, headers, footers,
     sidebars, notices, adverts, forms, comments, scripts and styles.  A page without
-    an article gives the blocks that no element marks as boilerplate, less the words
-    in runs of ``run_words`` that other pages of the host repeat outside articles.
+    an article gives the blocks that no element marks as boilerplate, less whole blocks
+    of ``block_words`` words or more and runs of ``run_words`` that pages of the host
+    with different text of their own repeat outside articles.
     White space in a block becomes one space, and so does the border between blocks.
 
     * Articles may repeat on a host; their text always stays whole, and such pages
@@ -136,7 +181,10 @@ def extract_main_text(pages: DataFrame, run_words: int = 6, id_col: str = "page_
             blocks = [page_blocks(html) for html in batch.pop("_html")]
             words = [[(w, zone == "other") for zone, text in b if zone != "main" for w in text.split()] for b in blocks]
             has_article = [any(zone == "main" for zone, _ in b) for b in blocks]
-            yield batch.assign(_article=has_article, _words=[[w for w, _ in x] for x in words], _open=[[o for _, o in x] for x in words])
+            kept = [" ".join(text for zone, text in b if zone != "boilerplate").encode("utf-8", "surrogatepass") for b in blocks]
+            version = np.array([xxhash.xxh3_64_intdigest(k) for k in kept], np.uint64).view(np.int64)
+            sizes = [[len(text.split()) for zone, text in b if zone != "main"] for b in blocks]
+            yield batch.assign(_article=has_article, _version=version, _sizes=sizes, _words=[[w for w, _ in x] for x in words], _open=[[o for _, o in x] for x in words])
 
     def articles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,18 +194,18 @@ def extract_main_text(pages: DataFrame, run_words: int = 6, id_col: str = "page_
     def unique_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for words, is_open, starts in zip(batch.pop("_words"), batch.pop("_open"), batch.pop("_starts")):
-                gone = set() if starts is None else {at + k for at in starts for k in range(run_words)}
+            for words, is_open, spans in zip(batch.pop("_words"), batch.pop("_open"), batch.pop("_spans")):
+                gone = _covered(spans)
                 out.append(" ".join(w for k, (w, o) in enumerate(zip(words, is_open)) if o and k not in gone))
             yield batch.assign(text=out)
 
     host, _ = host_and_path(F.col("url"))
-    streams = keyed.select("_page", "url", host.alias("_host"), "_html").mapInPandas(
-        outside, "_page long, url string, _host string, _article boolean, _words array<string>, _open array<boolean>"
+    streams = keyed.select(F.monotonically_increasing_id().alias("_row"), "_page", "url", host.alias("_host"), "_html").mapInPandas(
+        outside, "_row long, _page long, url string, _host string, _article boolean, _version long, _sizes array<int>, _words array<string>, _open array<boolean>"
     ).checkpoint()
     texts = "_page long, url string, text string"
-    repeated = repeated_words(streams.select("_page", "_host", "_words"), run_words)
-    plain = streams.where("NOT _article").select("_page", "url", "_words", "_open").join(repeated, "_page", "left").mapInPandas(unique_runs, texts)
+    repeated = repeated_spans(streams, block_words, run_words)
+    plain = streams.where("NOT _article").select("_row", "_page", "url", "_words", "_open").join(repeated, "_row", "left").drop("_row").mapInPandas(unique_runs, texts)
     return keyed.mapInPandas(articles, texts).union(plain).select(key_to_id("_page", id_col), "url", "text")
 
 

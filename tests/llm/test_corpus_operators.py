@@ -267,6 +267,20 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_mirrored_pages_and_phrases_keep_their_text(spark):
+    body, phrase = prose(41, 3), "as far as we know today"
+    long = " ".join(f"term{k}" for k in range(60))
+    pages = {
+        f"<p>{body[0]}</p><p>{body[1]}</p>": f"{body[0]} {body[1]}",
+        f"<div><p>{body[0]}</p><p>{body[1]}</p></div>": f"{body[0]} {body[1]}",
+        f"<p>one {phrase} is so</p><p>all rights of this site are reserved</p>": f"one {phrase} is so",
+        f"<p>two {phrase} is not</p><p>all rights of this site are reserved</p>": f"two {phrase} is not",
+        f"<p>three {long}</p>": "three", f"<p>four {long}</p>": "four",
+    }
+    table = spark.createDataFrame([(i, "http://h.org/a", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_main_text(table).collect()} == dict(enumerate(pages.values()))
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     import corpus_pipeline
 
