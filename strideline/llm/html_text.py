@@ -27,7 +27,20 @@ UNSEEN = frozenset("head title script style noscript template iframe object svg
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 MAIN = frozenset(("article", "main"))
-# Words in a class, id or role that mark an element as boilerplate.
+# Elements whose end tag may be missing: what a start tag closes, and the elements it does not look beyond.
+CELLS, LISTS = frozenset(("td", "th")), frozenset("ul ol menu td th table".split())
+CLOSES = {
+    "li": (frozenset(("li",)), LISTS),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl", "td", "th", "table")))),
+    **dict.fromkeys(("td", "th"), (CELLS, frozenset(("tr", "table")))),
+    "tr": (frozenset(("tr",)), frozenset(("table",))),
+}
+ENDS_P = frozenset(
+    "address article aside blockquote center details dialog dd dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr li main menu nav ol p pre search section summary table ul".split()
+)
+P_ENDED = (frozenset(("p",)), frozenset(("button", "caption", "marquee", "object", "table", "td", "template", "th")))
+# Classes, ids and roles that mark an element as boilerplate.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing "
@@ -36,7 +49,10 @@ MARKS = frozenset(
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks of text, each from an article (``main``), from boilerplate or from neither."""
+    """Splits a page into blocks of text, each from an article (``main``), from boilerplate or from neither.
+
+    Elements marked by name only are ``marked``, and articles inside them ``nested``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -56,19 +72,36 @@ class _Blocks(HTMLParser):
             self.end_block()
             self.zone = zone
 
+    def close_open(self, closed: frozenset[str], barriers: frozenset[str]) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in closed:
+                self.enter(self.open[i][1])
+                del self.open[i:]
+                return
+            if self.open[i][0] in barriers:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag in ENDS_P:
+            self.close_open(*P_ENDED)
+        if tag in CLOSES:
+            self.close_open(*CLOSES[tag])
         if tag in VOID:
             return
         zone = self.zone
         if zone != "unseen":
-            named = {w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().replace("-", " ").replace("_", " ").split()}
+            named = {w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().split()}
             hidden = any(name == "hidden" for name, _ in attrs)
             if tag in UNSEEN or hidden:
                 zone = "unseen"
-            elif tag in BOILERPLATE or named & MARKS and tag not in ("html", "body"):
+            elif tag in BOILERPLATE:
                 zone = "boilerplate"
+            elif named & MARKS and tag not in ("html", "body"):
+                zone = "marked" if zone in ("other", "marked") else "boilerplate"
+            elif tag in MAIN and zone == "marked":
+                zone = "nested"
             elif tag in MAIN and zone == "other":
                 zone = "main"
         self.open.append((tag, self.zone))
@@ -92,12 +125,18 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """Zone and text of each block, in page order."""
+    """Zone and text of each block, in page order: ``main``, ``boilerplate`` or ``other``.
+
+    An article inside a marked element is a teaser or a comment where the page has
+    another article.  Where it has none, the element only lays out the page.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    has_main = any(zone == "main" for zone, _ in parser.blocks)
+    names = {"marked": "boilerplate", "nested": "boilerplate" if has_main else "main"}
+    return [(names.get(zone, zone), text) for zone, text in parser.blocks]
 
 
 def page_parts(words: list[str], sizes: list[int], block_words: int, run_words: int) -> list[tuple[int, int]]:

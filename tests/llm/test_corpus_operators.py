@@ -281,6 +281,23 @@ def test_mirrored_pages_and_phrases_keep_their_text(spark):
     assert {r.page_id: r.text for r in html_text.extract_main_text(table).collect()} == dict(enumerate(pages.values()))
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div class='content has-sidebar'><article>the text</article></div>", "the text"),
+        ("<div class='sidebar'>menu<article>the text</article></div>", "the text"),
+        ("<article>the text</article><div class='related'><article>teaser</article></div>", "the text"),
+        ("<div><p class='notice'>old browser<p>the text<p>goes on</div>", "the text goes on"),
+        ("<ul><li class='ad'>buy<li>one<ul><li>two</ul><li>three</ul>", "one two three"),
+        ("<table><tr><td class='ad'>buy<td>one<tr><td>two</table>", "one two"),
+    ],
+)
+def test_marks_cover_their_own_element_only(html, text):
+    blocks = html_text.page_blocks(html)
+    wanted = "main" if any(zone == "main" for zone, _ in blocks) else "other"
+    assert " ".join(t for zone, t in blocks if zone == wanted) == text
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     import corpus_pipeline
 
