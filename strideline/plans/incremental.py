@@ -33,6 +33,13 @@ def default_cutoff(recordings: DataFrame, share: float = 0.7):
     ).collect()[0]["t"]
 
 
+def with_line_versions(files: DataFrame, readings: DataFrame) -> DataFrame:
+    """Files with the number and a checksum of their lines, which tell whether lines were added or corrected."""
+    checksum = F.sum(F.xxhash64("row_no", "time", "ax", "ay", "az").cast("decimal(38,0)"))
+    lines = readings.groupBy("recording_id").agg(F.count(F.lit(1)).alias("lines"), checksum.alias("checksum"))
+    return files.join(lines, "recording_id", "left")
+
+
 class CorpusStore:
     """A raw and a preprocessed layer kept current by merging newly received files."""
 
@@ -79,7 +86,7 @@ class CorpusStore:
         The list of files is written last and marks the load as complete.
         """
         first = recordings.where(F.col("received_at") <= F.lit(cutoff))
-        files = self._stage(corpus.classify_files(first), "files")
+        files = self._stage(with_line_versions(corpus.classify_files(first), readings), "files")
         corpus.samples_of(files.where(F.col("reason").isNull()), readings).write.mode("overwrite").partitionBy("member").parquet(self.raw_path)
         if with_preprocessed:
             processed, _ = preprocess(self.raw(), KEY, "seq", self.ws.signal)
@@ -90,9 +97,12 @@ class CorpusStore:
 
     # -- merge -------------------------------------------------------------
     def _changed(self, new: DataFrame, old: DataFrame, name: str) -> DataFrame:
-        """Recordings whose file version or acceptance differs between two lists of files, stored."""
-        o = old.select("file_path", F.col("recording_id").alias("o_id"), F.col("reason").alias("o_reason"))
-        differs = ~F.col("o_id").eqNullSafe(F.col("recording_id")) | ~F.col("o_reason").eqNullSafe(F.col("reason"))
+        """Recordings whose file version, lines or acceptance differ between two lists of files, stored."""
+        compared = ("recording_id", "reason", "lines", "checksum")
+        o = old.select("file_path", *[F.col(c).alias(f"o_{c}") for c in compared])
+        differs = F.lit(False)
+        for c in compared:
+            differs |= ~F.col(f"o_{c}").eqNullSafe(F.col(c))
         return self._stage(new.join(o, "file_path", "left").where(differs).select(*KEY).distinct(), name)
 
     def _rewrite(self, path: str, changed: DataFrame, fresh: DataFrame, name: str) -> None:
@@ -105,13 +115,14 @@ class CorpusStore:
         store.replace_partitions(self.spark, path, staging, "member", [r["member"] for r in members.collect()])
 
     def merge(self, recordings: DataFrame, readings: DataFrame, cutoff) -> int:
-        """Merge the files received after ``cutoff``; returns the number of changed recordings.
+        """Merge the files received after ``cutoff`` and changed lines of known ones; returns the number of changed recordings.
 
         The list of files is replaced last: a merge stopped before that is repeated as a whole.
         """
         store.restore_partitions(self.spark, self.raw_path)
         batch = recordings.where(F.col("received_at") > F.lit(cutoff)).select(*FILE_COLUMNS)
-        new = self._stage(corpus.classify_files(self.files().select(*FILE_COLUMNS).unionByName(batch)), "files")
+        current = corpus.classify_files(self.files().select(*FILE_COLUMNS).unionByName(batch))
+        new = self._stage(with_line_versions(current, readings), "files")
         changed = self._changed(new, self.files(), "changed")
         n = changed.count()
         if n:
@@ -181,7 +192,8 @@ def refresh_preprocessed_layer(spark: SparkSession, tables_dir: str, cutoff=None
 class ResumableIngest:
     """Arrival-ordered batch ingest with a commit record per batch.
 
-    A batch has ``batch_files`` files, by default an eighth of all.
+    A batch has ``batch_files`` files, by default an eighth of all new ones.  Each
+    ``run`` plans further batches for files that are new or whose lines changed.
     ``run`` processes batches in order, skipping committed ones; a batch writes
     its file versions and their distinct lines to its own folder, then commits.
     ``finish`` builds the raw layer from committed batches only.
@@ -193,14 +205,34 @@ class ResumableIngest:
         self.root = ws.path(name)
         self.batch_files = batch_files
 
+    def _plans(self) -> list[str]:
+        """Folders of the plan, one per run that found something to do."""
+        paths = []
+        while store.exists(self.spark, f"{self.root}/plan/{len(paths)}/_SUCCESS"):
+            paths.append(f"{self.root}/plan/{len(paths)}")
+        return paths
+
+    def _extend_plan(self) -> None:
+        """Plan batches for the files that no batch holds as they are now."""
+        paths = self._plans()
+        new = with_line_versions(self.ws.table("recordings").select(*FILE_COLUMNS), self.ws.table("readings"))
+        first = 0
+        if paths:
+            first = self.batches() + 1
+            version = F.struct("lines", "checksum")
+            known = self._plan().groupBy("recording_id").agg(F.max_by(version, "batch").alias("_known")).select(F.col("recording_id").alias("_id"), "_known")
+            same = (F.col("recording_id") == F.col("_id")) & F.col("lines").eqNullSafe(F.col("_known.lines")) & F.col("checksum").eqNullSafe(F.col("_known.checksum"))
+            new = new.join(known, same, "left_anti")
+        n = new.count()
+        if n or not paths:
+            size = self.batch_files or -(-n // BATCHES) or 1
+            ranked = dense_positions(new, [], ["received_at", "recording_id"], out="arrival")
+            ranked.withColumn("batch", F.expr(f"{first} + arrival div {int(size)}")).write.mode("overwrite").parquet(f"{self.root}/plan/{len(paths)}")
+
     def _plan(self) -> DataFrame:
-        path = f"{self.root}/plan"
-        if not store.exists(self.spark, f"{path}/_SUCCESS"):
-            rec = self.ws.table("recordings").select(*FILE_COLUMNS)
-            ranked = dense_positions(rec, [], ["received_at", "recording_id"], out="arrival")
-            size = self.batch_files or -(-rec.count() // BATCHES) or 1
-            ranked.withColumn("batch", F.expr(f"arrival div {int(size)}")).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        if not self._plans():
+            self._extend_plan()
+        return self.spark.read.parquet(*self._plans())
 
     def committed(self, batch: int) -> bool:
         return store.exists(self.spark, f"{self.root}/commits/{batch}")
@@ -212,6 +244,7 @@ class ResumableIngest:
     def run(self, stop_after: int | None = None) -> int:
         """Process uncommitted batches in order; stop after ``stop_after`` of them if given."""
         done = 0
+        self._extend_plan()
         readings = self.ws.table("readings")
         for b in range(self.batches() + 1):
             if self.committed(b):
@@ -219,11 +252,11 @@ class ResumableIngest:
             if stop_after is not None and done >= stop_after:
                 break
             files = self._plan().where(F.col("batch") == b).select(*FILE_COLUMNS)
-            files.write.mode("overwrite").parquet(f"{self.root}/data/{b}/files")
+            files.withColumn("batch", F.lit(b)).write.mode("overwrite").parquet(f"{self.root}/data/{b}/files")
             lines = readings.join(files.select("recording_id"), "recording_id", "left_semi").dropDuplicates(
                 ["recording_id", "row_no"]
             )
-            lines.write.mode("overwrite").parquet(f"{self.root}/data/{b}/lines")
+            lines.withColumn("batch", F.lit(b)).write.mode("overwrite").parquet(f"{self.root}/data/{b}/lines")
             store.write_marker(self.spark, f"{self.root}/commits/{b}", str(b))
             done += 1
         return done
@@ -235,11 +268,15 @@ class ResumableIngest:
         if missing:
             raise RuntimeError(f"batches {missing[:5]} are not committed yet")
         paths = [f"{self.root}/data/{b}" for b in range(n + 1)]
-        files = self.spark.read.parquet(*[f"{p}/files" for p in paths])
-        lines = self.spark.read.parquet(*[f"{p}/lines" for p in paths])
+        # A file whose lines changed counts as its last batch has it.
+        last = self._plan().groupBy("recording_id").agg(F.max("batch").alias("batch"))
+        files, lines = (
+            self.spark.read.parquet(*[f"{p}/{part}" for p in paths]).join(last, ["recording_id", "batch"], "left_semi").drop("batch")
+            for part in ("files", "lines")
+        )
         accepted = corpus.classify_files(files).where(F.col("reason").isNull())
         layer = corpus.samples_of(accepted, lines)
-        return self.ws.layer("resume-ingest-layer", lambda: layer, ("member",)).select(*corpus.SAMPLE_COLUMNS)
+        return self.ws.layer(f"resume-ingest-layer/{n + 1}", lambda: layer, ("member",)).select(*corpus.SAMPLE_COLUMNS)
 
 
 def resume_corpus_ingest(spark: SparkSession, tables_dir: str, batch_files: int | None = None) -> DataFrame:

@@ -142,7 +142,8 @@ def workspace_for(spark: SparkSession, tables_dir: str, incremental: bool = Fals
     """The workspace of ``tables_dir`` for this application.
 
     A change of the input files leads to a new workspace, so no job reads layers of
-    older input.  Incremental jobs keep one workspace and merge the changes into it.
+    older input.  Incremental jobs keep one workspace and merge the changes into it,
+    also when a later application goes on with them.
     """
     version = "incremental" if incremental else input_version(spark, tables_dir)
     key = (spark.sparkContext.applicationId, tables_dir, version)
@@ -150,7 +151,8 @@ def workspace_for(spark: SparkSession, tables_dir: str, incremental: bool = Fals
         ws = _WORKSPACES.get(key)
         if ws is None or ws.spark is not spark:
             digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-            root = f"{checkpoint_base(spark)}/strideline/{spark.sparkContext.applicationId}/{digest}-{version}"
+            run = "" if incremental else f"{spark.sparkContext.applicationId}/"
+            root = f"{checkpoint_base(spark)}/strideline/{run}{digest}-{version}"
             ws = Workspace(spark, tables_dir, root)
             _WORKSPACES[key] = ws
     return ws

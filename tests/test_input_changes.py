@@ -14,7 +14,7 @@ from strideline.functions.csvline import split_fields, unquote
 from strideline.operators.highpass import highpass
 from strideline.operators.ordered import moving_average
 from strideline.operators.splits import combine_splits, stratified_split
-from strideline.plans import modeling, signals
+from strideline.plans import incremental, modeling, signals
 from strideline.plans.workspace import Workspace, workspace_for
 from strideline.sources import model_store
 from strideline.sources.tables import SCHEMAS, read_stream
@@ -65,6 +65,30 @@ def test_layers_follow_their_input_and_members_stay_text(spark, tmp_path):
     assert signals.ingest_corpus(spark, str(tmp_path)).count() == first.count() / 2 == 5
 
 
+def test_incremental_jobs_follow_added_and_corrected_lines(spark, tmp_path):
+    names = [f"rawData/m{i}/walk_{i}.csv" for i in range(3)]
+    cutoff = datetime(2024, 6, 1)
+
+    def store(files, lines, value):
+        rows = [(i, k, k / 100, value if i == 0 else 1.0, 2.0, 3.0) for i in range(files) for k in range(lines)]
+        spark.createDataFrame(rows, SCHEMAS["readings"]).write.mode("overwrite").parquet(str(tmp_path / "readings.parquet"))
+        recordings(spark, names[:files]).write.mode("overwrite").parquet(str(tmp_path / "recordings.parquet"))
+
+    def layers(*jobs):
+        return [sorted((r.member, r.seq, r.ax) for r in job.collect()) for job in jobs]
+
+    def expected(files, lines, value):
+        return sorted((f"m{i}", k, value if i == 0 else 1.0) for i in range(files) for k in range(lines))
+
+    for files, lines, value in ((2, 5, 1.0), (2, 5, 9.0), (2, 7, 9.0)):
+        store(files, lines, value)
+        found = layers(incremental.upsert_corpus(spark, str(tmp_path), cutoff), incremental.resume_corpus_ingest(spark, str(tmp_path)))
+        assert found == [expected(files, lines, value)] * 2
+    store(3, 7, 9.0)
+    assert layers(incremental.resume_corpus_ingest(spark, str(tmp_path))) == [expected(3, 7, 9.0)]
+    assert spark.sparkContext.applicationId not in workspace_for(spark, str(tmp_path), incremental=True).root
+
+
 def test_text_folders_keep_their_zeros(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path), str(tmp_path / "layers"))
     stored = ws.write(spark.createDataFrame([("007", 1), ("010", 2)], "member string, x int"), "raw", ("member",))
