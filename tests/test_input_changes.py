@@ -18,6 +18,7 @@ from strideline.plans import incremental, modeling, signals
 from strideline.plans.workspace import Workspace, workspace_for
 from strideline.sources import model_store
 from strideline.sources.tables import SCHEMAS, read_stream
+from strideline.streaming import corpus_stream
 
 
 def test_lines_split_like_the_csv_module(spark):
@@ -89,6 +90,15 @@ def test_incremental_jobs_follow_added_and_corrected_lines(spark, tmp_path):
     assert spark.sparkContext.applicationId not in workspace_for(spark, str(tmp_path), incremental=True).root
 
 
+def test_streamed_members_keep_their_zeros(spark, tmp_path):
+    rows = [(i, k, k / 100, 1.0, 2.0, 3.0) for i in range(3) for k in range(5)]
+    spark.createDataFrame(rows, SCHEMAS["readings"]).write.parquet(str(tmp_path / "readings.parquet"))
+    names = ["rawData/007/walk_1.csv", "rawData/7/walk_1.csv", "rawData/010/jump_1.csv"]
+    recordings(spark, names).write.parquet(str(tmp_path / "recordings.parquet"))
+    layer = corpus_stream.stream_ingest_corpus(spark, str(tmp_path))
+    assert sorted(r.member for r in layer.collect()) == ["007"] * 5 + ["010"] * 5 + ["7"] * 5
+
+
 def test_text_folders_keep_their_zeros(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path), str(tmp_path / "layers"))
     stored = ws.write(spark.createDataFrame([("007", 1), ("010", 2)], "member string, x int"), "raw", ("member",))
