@@ -1,7 +1,7 @@
 """Mixing sources to target weights with a low-discrepancy schedule, with built-in functions only.
 
 The words of each source, its documents in shuffled order, are cut into blocks of
-equal size.  The mix is a sequence of slots of one block each.  Slot ``i`` has the
+equal size, smaller ones for a small source, which gets more slots in return.  The mix is a sequence of slots of one block each.  Slot ``i`` has the
 point ``frac(i / golden ratio)``; the source whose share of the unit interval
 holds the point fills the slot.  Such points are spread evenly at every length,
 so each stretch of the mix has nearly the target shares.
@@ -19,6 +19,8 @@ from strideline.sources.tables import read_table
 GRID = 1 << 31
 GOLDEN_STEP = 1327217885
 CELLS = 1024
+# A source has at least about this many blocks, as far as its words go.
+LEAST_BLOCKS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: float) -> DataFrame:
@@ -58,19 +60,21 @@ def _running_start(rows: DataFrame, bucket: Column, order: list[str], value: str
     return placed.withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))).drop("_range", "_start")
 
 
-def source_schedule(targets: DataFrame, total: int, block_words: int, max_repeats: int) -> DataFrame:
+def source_schedule(targets: DataFrame, max_repeats: int) -> DataFrame:
     """``_source``, ``_block`` and how many slots of the mix take that block (``_times``)."""
-    upto = F.sum("target").over(Window.orderBy("_source"))
-    whole = F.sum("target").over(Window.partitionBy(F.lit(1)))
+    wanted = F.col("target") / F.col("_width")
+    upto = F.sum(wanted).over(Window.orderBy("_source"))
+    whole = F.sum(wanted).over(Window.partitionBy(F.lit(1)))
+    total = targets.where("target > 0").agg(F.coalesce(F.sum(wanted), F.lit(0.0))).first()[0]
     shares = targets.where("target > 0").select(
         "_source",
-        F.ceil(F.col("source_size") / block_words).alias("_blocks"),
-        F.round((upto - F.col("target")) / whole * GRID).cast("long").alias("_from"),
+        F.ceil(F.col("source_size") / F.col("_width")).alias("_blocks"),
+        F.round((upto - wanted) / whole * GRID).cast("long").alias("_from"),
         F.round(upto / whole * GRID).cast("long").alias("_to"),
     )
     width = GRID // CELLS
     cells = shares.where("_to > _from").withColumn("_cell", F.explode(F.sequence(F.expr(f"_from div {width}"), F.expr(f"(_to - 1) div {width}"))))
-    slots = targets.sparkSession.range(round(total / block_words)).withColumn("_point", F.col("id") % GRID * GOLDEN_STEP % GRID)
+    slots = targets.sparkSession.range(round(total)).withColumn("_point", F.col("id") % GRID * GOLDEN_STEP % GRID)
     filled = slots.withColumn("_cell", F.expr(f"_point div {width}")).join(cells, "_cell").where("_point >= _from AND _point < _to")
     ranked = _running_start(filled.select("_source", "_blocks", "id", F.lit(1).alias("_one")), F.expr("id div 65536"), ["id"], "_one", "_rank")
     taken = ranked.where(F.col("_rank") < F.col("_blocks") * max_repeats)
@@ -109,15 +113,15 @@ def mix_sources(
         count_words(F.col(text_col).cast("string")).alias("size"),
     ).checkpoint()
     sizes = rows.groupBy("_source", "source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats)
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    times = source_schedule(targets, total, block_words, max_repeats)
-    shuffled = rows.withColumn("_order", F.xxhash64(F.lit(seed), "_id"))
+    width = F.greatest(F.lit(1), F.least(F.lit(block_words), F.ceil(F.col("source_size") / LEAST_BLOCKS))).cast("long")
+    targets = source_targets(sizes, weights, max_repeats).withColumn("_width", width)
+    times = source_schedule(targets, max_repeats)
+    shuffled = join_hot(rows, targets.select("_source", "_width"), ["_source"]).withColumn("_order", F.xxhash64(F.lit(seed), "_id"))
     placed = _running_start(shuffled, F.expr("shiftright(_order, 52)"), ["_order", "_id", "size"], "size", "_begin")
     end = F.col("_begin") + F.col("size")
-    blocks = F.when(F.col("size") > 0, F.sequence(F.expr(f"_begin div {block_words}"), F.expr(f"(_begin + size - 1) div {block_words}")))
+    blocks = F.when(F.col("size") > 0, F.sequence(F.expr("_begin div _width"), F.expr("(_begin + size - 1) div _width")))
     pieces = placed.withColumn("_end", end).select("*", F.explode_outer(blocks).alias("_block"))
-    overlap = F.least("_end", (F.col("_block") + 1) * block_words) - F.greatest("_begin", F.col("_block") * block_words)
+    overlap = F.least("_end", (F.col("_block") + 1) * F.col("_width")) - F.greatest("_begin", F.col("_block") * F.col("_width"))
     used = pieces.join(times, ["_source", "_block"], "left").groupBy("_row", "_id", "source", "_source", "size").agg(
         F.coalesce(F.sum(overlap * F.col("_times")), F.lit(0)).alias("taken")
     )

@@ -213,6 +213,15 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    for sizes in ((40, 9000, 9000), (30, 20, 10)):
+        rows = [(10000 * s + k, "word " * 10, f"s{s}") for s, size in enumerate(sizes) for k in range(size // 10)]
+        got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        for source, size in enumerate(sizes):
+            mine = [r for r in got if r.source == f"s{source}"]
+            assert abs(sum(r.taken for r in mine) - mine[0].target) <= max(6, size / 15)
+
+
 def test_urls_by_rules_and_list(spark):
     rules = [("org", "/", "allow"), ("a.org", "/es/", "block"), ("a.org", "/en/1", "block"), ("com", "/de/", "block"), (None, "/", "block")]
     urls = {
