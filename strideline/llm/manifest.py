@@ -23,20 +23,20 @@ FAN = 16
 # The tree over the groups; those of the groups have an empty name (no group) or one that begins with "=".
 TOP = "*"
 
-# The rows of a run climb together, as they share everything above it.  ``beside`` gathers the siblings.
+# The rows of a run climb together, as they share everything above it: ``folded`` has a digest for
+# each of them, and ``beside`` gathers the siblings of the path.  Both travel as bytes.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT transform(r.members, m -> struct(m.row, m.slot, if(n.node IS NULL, m.received,
-           sha2(concat(left(n.run, 64 * m.slot), m.received, substr(n.run, 64 * m.slot + 65)), 256)) AS folded)) AS members,
-         coalesce(n.run, '') AS run, '' AS beside, n.parent, n.slot
-  FROM {runs} r LEFT JOIN {nodes} n ON n.node = r.parent
+  SELECT r.start, X'' AS beside, n.parent, n.slot,
+         transform(r.members, m -> unhex(if(n.node IS NULL, m.received,
+           sha2(concat(left(n.run, 64 * m.slot), m.received, substr(n.run, 64 * m.slot + 65)), 256)))) AS folded
+  FROM {runs} r LEFT JOIN {nodes} n ON n.node = r.start
   UNION ALL
-  SELECT transform(c.members, m -> struct(m.row, m.slot,
-           sha2(concat(left(n.run, 64 * c.slot), m.folded, substr(n.run, 64 * c.slot + 65)), 256) AS folded)),
-         c.run, concat(c.beside, left(n.run, 64 * c.slot), substr(n.run, 64 * c.slot + 65)), n.parent, n.slot
+  SELECT c.start, concat(c.beside, unhex(left(n.run, 64 * c.slot)), unhex(substr(n.run, 64 * c.slot + 65))), n.parent, n.slot,
+         transform(c.folded, f -> unhex(sha2(concat(left(n.run, 64 * c.slot), lower(hex(f)), substr(n.run, 64 * c.slot + 65)), 256)))
   FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT run, beside, inline(members) FROM climb WHERE parent IS NULL
+SELECT start, folded, beside FROM climb WHERE parent IS NULL
 """
 
 
@@ -149,13 +149,17 @@ def verify_rows(manifest: Manifest, id_col: str = "doc_id") -> DataFrame:
     A lone row has no siblings.
     """
     spark = manifest.nodes.sparkSession
-    row = F.struct("id", "tree", "leaf").alias("row")
-    runs = manifest.leaves.groupBy("parent").agg(F.collect_list(F.struct(row, "slot", "received")).alias("members"))
+    member = F.struct("slot", "received", "id", "tree", "leaf")
+    # A lone row has no parent and starts at the root.
+    runs = manifest.leaves.groupBy(F.coalesce("parent", F.lit("")).alias("start")).agg(F.sort_array(F.collect_list(member)).alias("members")).checkpoint()
     with _unlimited_recursion(spark):
         climbed = spark.sql(CLIMB_SQL, runs=runs, nodes=manifest.nodes).checkpoint()
-    siblings = F.expr("concat(left(run, 64 * slot), substr(run, 64 * slot + 65), beside)")
-    rows = climbed.select("row.*", siblings.alias("siblings"), F.col("folded").alias("folded_root"))
-    named = join_hot(rows, manifest.subroots.withColumnRenamed("digest", "subroot"), ["tree"])
+    first = manifest.nodes.select(F.col("node").alias("start"), "run")
+    joined = runs.join(climbed, "start").join(first, "start", "left")
+    rows = joined.select("run", F.lower(F.hex("beside")).alias("beside"), F.inline(F.arrays_zip("members", "folded")))
+    siblings = F.concat(F.coalesce(F.expr("concat(left(run, 64 * members.slot), substr(run, 64 * members.slot + 65))"), F.lit("")), F.col("beside"))
+    named = rows.select("members.id", "members.tree", "members.leaf", siblings.alias("siblings"), F.lower(F.hex("folded")).alias("folded_root"))
+    named = join_hot(named, manifest.subroots.withColumnRenamed("digest", "subroot"), ["tree"])
     root = F.lit(manifest.root).cast("string")
     return named.select(F.col("id").alias(id_col), "leaf", "subroot", root.alias("root"), "siblings", "folded_root", (F.col("folded_root") == root).alias("verified"))
 
