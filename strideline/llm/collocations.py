@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strideline.llm.common import join_hot
 from strideline.llm.phrase_trie import build_trie
-from strideline.operators.ranking import dense_positions, top_k_per_group
+from strideline.operators.ranking import dense_positions
 from strideline.sources.tables import read_table
 
 # Marks that no phrase crosses; "." stands for all of them in a list of tokens.
@@ -246,9 +246,9 @@ def collocations(
     spelled = join_hot(found.select("*", F.posexplode("phrase").alias("_place", "code")), lexicon.select("code", "lang", "word"), ["code"])
     in_order = F.transform(F.sort_array(F.collect_list(F.struct("_place", "word"))), lambda x: x["word"])
     named = spelled.groupBy("phrase", "a", "l", "r", "score", "lang").agg(F.array_join(in_order, " ").alias("_text"))
-    ordered = named.drop("phrase").select("*", F.col("_text").alias("phrase"), (-F.col("score")).alias("_down"), (-F.col("a")).alias("_rare"))
-    best = top_k_per_group(ordered, ["lang"], ["_down", "_rare", "phrase"], per_language)
-    return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    ranked = dense_positions(named.select("lang", "a", "l", "r", "score", F.col("_text").alias("phrase")), ["lang"], [F.desc("score"), F.desc("a"), "phrase"])
+    best = ranked.where(F.col("position") < per_language)
+    return best.join(sizes, "lang").select("lang", (F.col("position") + 1).alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
