@@ -6,7 +6,8 @@ Stages, each a layer of the workspace:
    (rejected uploads go to ``rejects/upload``).
 2. ``upload_preprocessed``: samples of accepted uploads, gap-filled, smoothed and
    high-pass filtered exactly like corpus recordings.
-3. ``predictions``: one row per full window with its time bounds and class.
+3. ``predictions``: one row per full window with its time bounds and class (windows with
+   a NULL feature have no class and go to ``rejects/upload_window``).
 4. ``exports`` (one CSV per upload) and ``summaries`` (window counts per upload).
 """
 
@@ -23,6 +24,7 @@ from strideline.operators.model import LinearModel, margin, predicted_class
 from strideline.plans.workspace import Workspace, locked
 from strideline.sources import uploads as up
 from strideline.sources.model_store import latest_model_id, load_model
+from strideline.sources.store import rename_single_files
 
 KEY = ["upload_id"]
 PREDICTION_COLUMNS = ("upload_id", "window_index", "start_time_s", "end_time_s", "label", "label_numeric")
@@ -99,8 +101,20 @@ def _labelled(ws: Workspace, model: LinearModel, model_id: int) -> DataFrame:
     return found.select(*PREDICTION_COLUMNS, F.lit(model_id).cast("long").alias("model_id"))
 
 
+def unscored_windows(ws: Workspace) -> DataFrame:
+    """Windows of uploads that no model can label, as a constant channel leaves a feature NULL."""
+
+    def build():
+        missing = window_features_of_uploads(ws).where(~all_features_present())
+        ref = F.concat_ws("/", F.col("upload_id").cast("string"), F.col("window_index").cast("string"))
+        return missing.select(F.lit("upload_window").alias("kind"), ref.alias("ref"), F.lit("null_feature").alias("reason"))
+
+    return ws.layer("rejects/upload_window", build)
+
+
 def predictions(ws: Workspace) -> DataFrame:
     """One labelled row per full window of each accepted upload, stored with the model version that labelled it."""
+    unscored_windows(ws)
     stored = ws.layer("predictions", lambda: _labelled(ws, current_model(ws), latest_model_id(ws.table("model_weights"))))
     return stored.select(*PREDICTION_COLUMNS)
 
@@ -110,6 +124,7 @@ def refresh_predictions(ws: Workspace, model_id: int) -> None:
     with ws.lock_for("layer:predictions"):
         if ws.has("predictions") and not ws.read("predictions").where(F.col("model_id") != model_id).isEmpty():
             ws.write(_labelled(ws, load_model(ws.table("model_weights"), model_id), model_id), "predictions")
+            publish(ws)
     predictions(ws)
 
 
@@ -122,26 +137,31 @@ def activity_summary(preds: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def export_csvs(ws: Workspace, preds: DataFrame) -> str:
-    """Write one CSV per upload (header, five prediction columns, window order).
+    """Write ``exports/upload_id=<id>/<name>_labelled.csv`` per upload (header, five prediction columns, window order).
 
-    Files land in ``exports/upload_id=<id>/export_name=<name>_labelled.csv/``; each
-    upload's rows go to one task, sorted by window.
+    Each upload's rows go to one task, sorted by window.  Spark names the files it writes
+    itself, so each is then renamed, which takes two calls to the file system per upload.
     """
     names = ws.table("uploads").select("upload_id", export_name(F.col("file_name")).alias("export_name"))
-    out = preds.join(names, "upload_id").repartition("upload_id").sortWithinPartitions("upload_id", "window_index")
+    rows = preds.repartition("upload_id").sortWithinPartitions("upload_id", "window_index")
     path = ws.path("exports")
-    out.select("upload_id", "export_name", "window_index", "start_time_s", "end_time_s", "label", "label_numeric").write.mode(
-        "overwrite"
-    ).partitionBy("upload_id", "export_name").option("header", True).csv(path)
+    rows.select(*PREDICTION_COLUMNS).write.mode("overwrite").partitionBy("upload_id").option("header", True).csv(path)
+    exported = preds.select("upload_id").distinct().join(names, "upload_id")
+    rename_single_files(ws.spark, path, ((f"upload_id={r.upload_id}", r.export_name) for r in exported.toLocalIterator()))
     return path
 
 
+def publish(ws: Workspace) -> None:
+    """Write the summaries and exports of the stored predictions, replacing older ones."""
+    preds = ws.read("predictions").select(*PREDICTION_COLUMNS)
+    ws.write(activity_summary(preds, ws.signal.window_seconds), "summaries")
+    ws.memo["exports"] = export_csvs(ws, preds)
+
+
 @locked
 def run(ws: Workspace) -> DataFrame:
     """Classify every upload, write exports and per-upload summaries; return the predictions."""
     preds = predictions(ws)
-    if not ws.has("summaries"):
-        ws.write(activity_summary(preds, ws.signal.window_seconds), "summaries")
-    if "exports" not in ws.memo:
-        ws.memo["exports"] = export_csvs(ws, preds)
+    if "exports" not in ws.memo or not ws.has("summaries"):
+        publish(ws)
     return preds

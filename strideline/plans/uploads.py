@@ -134,7 +134,7 @@ def feature_drift(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -
     """How far each feature of uploaded windows sits from the training corpus."""
     ws = workspace_for(spark, tables_dir)
     corpus_ft = training.feature_table(ws).select(*FEATURE_NAMES).withColumn("_src", F.lit("corpus"))
-    upload_ft = classify.window_features_of_uploads(ws).select(*FEATURE_NAMES).withColumn("_src", F.lit("upload"))
+    upload_ft = classify.scorable_windows(ws).select(*FEATURE_NAMES).withColumn("_src", F.lit("upload"))
     both = corpus_ft.unionByName(upload_ft)
     pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in FEATURE_NAMES]))
     long = both.select("_src", pairs.alias("p")).select("_src", "p.feature", "p.value")

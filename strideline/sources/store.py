@@ -7,6 +7,8 @@ version of a partition.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -102,3 +104,13 @@ def replace_dir(spark: SparkSession, staging: str, target: str) -> None:
         fs.delete(t, True)
     fs.mkdirs(t.getParent())
     fs.rename(s, t)
+
+
+def rename_single_files(spark: SparkSession, root: str, names: Iterable[tuple[str, str]]) -> None:
+    """Give the one part file in each folder below ``root`` the name that goes with the folder."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, root)
+    for folder, name in names:
+        for found in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}/part-*")):
+            # Built from two parts, so that a colon in a name is no scheme.
+            fs.rename(found.getPath(), jvm.org.apache.hadoop.fs.Path(found.getPath().getParent(), jvm.org.apache.hadoop.fs.Path(None, None, name)))
