@@ -1,9 +1,8 @@
-"""Benchmark items inside training documents, found by shared word runs and scored by alignment.
+"""Benchmark items inside training documents, found by rare word runs and scored by alignment.
 
-Runs of four words that an item shares with a document mark passages.  Each passage
-is aligned with every item it shares a run with (Smith-Waterman over words), so
-copies with changed, missing or added words still score high.  Passages that many
-documents repeat are aligned once.
+Runs of four words that few items hold mark passages in documents.  Each passage is aligned
+with the items it shares such a run with (Smith-Waterman over words), so copies with changed,
+missing or added words still score high.  Passages that many documents repeat are aligned once.
 """
 
 from __future__ import annotations
@@ -15,15 +14,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strideline.llm.common import id_key, join_hot, key_to_id
 from strideline.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-# The filter of seed hashes has this many bits; its size does not depend on the benchmark.
-FILTER_BITS = 1 << 23
+# Bits per seed in the filter that documents are searched with.
+FILTER_DENSITY = 32
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,23 +73,37 @@ def align(passage: tuple[str, ...], item: tuple[str, ...]) -> tuple[float, int,
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit per hash value modulo the filter's size, as bytes.
-
-    The driver receives at most one number per 64 bits of the filter.
-    """
-    bit = F.col("_hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    """A bit per hash value modulo the filter's size, which is a power of two and follows the number of seeds."""
+    bits = 1 << max(16, (FILTER_DENSITY * seeds.count()).bit_length())
+    bit = F.col("_hash").bitwiseAND(F.lit(bits - 1))
     word = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    for place, value in seeds.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(word)).collect():
-        words[place] = value
+    found = seeds.groupBy(F.shiftright(bit, 6).alias("_place")).agg(F.bit_or(word).alias("_word")).toPandas()
+    words = np.zeros(bits // 64, np.int64)
+    words[found["_place"].to_numpy(np.int64)] = found["_word"].to_numpy(np.int64)
     return words.view(np.uint64)
 
 
+def _rare_seeds(placed: DataFrame, seed_words: int, min_score: float, max_items: int) -> DataFrame:
+    """The seeds to search for: ``_item`` and ``_hash``, from all runs of all items with their ``_place``.
+
+    A run that more than ``max_items`` items hold does not tell them apart and is left out,
+    unless such runs make up so much of an item that a copy of them alone would be a leak.
+    """
+    held = placed.groupBy("_hash").agg(F.count_distinct("_item").alias("_items")).where(F.col("_items") > max_items).select("_hash", F.lit(True).alias("_common"))
+    marked = join_hot(placed, held, ["_hash"], "left").withColumn("_common", F.coalesce("_common", F.lit(False)))
+    gap = F.col("_place") - F.lag("_place").over(Window.partitionBy("_item").orderBy("_place"))
+    covered = marked.where("_common").select("_item", "_size", F.least(F.coalesce(gap, F.lit(seed_words)), F.lit(seed_words)).alias("_words"))
+    mostly = covered.groupBy("_item", "_size").agg(F.sum("_words").alias("_words")).where(F.col("_words") >= min_score * F.col("_size"))
+    whole = marked.where("_common").join(mostly.select("_item"), "_item", "left_semi")
+    return marked.where("NOT _common").union(whole.select(*marked.columns)).select("_item", "_hash").distinct()
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     seed_words: int = 4,
     min_score: float = 0.5,
+    max_items: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -100,8 +113,9 @@ def find_leaks(
     exact copy), ``start`` and ``end``, the range of the passage in the document's
     words.  Words are runs of letters and digits, compared without case.
 
-    A copy is found where it keeps at least one run of ``seed_words`` words, however
-    many documents hold the copy or the run.
+    A copy is found where it keeps at least one run of ``seed_words`` words that at most
+    ``max_items`` items hold, however many documents hold the copy or the run.  In an item
+    that consists mostly of more common runs, those count too.
 
     * Missing and empty texts, and items shorter than a seed, match nothing.
     * Items with the same text are all reported; rows that repeat an id count as one
@@ -112,13 +126,13 @@ def find_leaks(
         hashes = _WordHashes()
         for batch in batches:
             words = [WORD.findall((t or "").lower()) for t in batch["_text"]]
-            found = [np.unique(_seeds(w, seed_words, hashes)).view(np.int64) for w in words]
-            yield pd.DataFrame({"_item": batch["_item"], "_size": [len(w) for w in words], "_hash": found})
+            yield pd.DataFrame({"_item": batch["_item"], "_size": [len(w) for w in words], "_runs": [_seeds(w, seed_words, hashes).view(np.int64) for w in words]})
 
     items = benchmark.select(id_key("item_id").alias("_item"), F.col("text").cast("string").alias("_text"))
-    seeded = items.mapInPandas(item_seeds, "_item long, _size int, _hash array<long>")
-    seeds = seeded.select("_item", "_size", F.explode("_hash").alias("_hash")).distinct().checkpoint()
-    longest = seeds.agg(F.coalesce(F.max("_size"), F.lit(0))).first()[0]
+    seeded = items.mapInPandas(item_seeds, "_item long, _size int, _runs array<long>").checkpoint()
+    placed = seeded.select("_item", "_size", F.posexplode("_runs").alias("_place", "_hash"))
+    seeds = _rare_seeds(placed, seed_words, min_score, max_items).checkpoint()
+    longest = seeded.agg(F.coalesce(F.max("_size"), F.lit(0))).first()[0]
     known = docs.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +142,7 @@ def find_leaks(
             for doc, text in zip(batch["_doc"], batch["_text"]):
                 words = WORD.findall((text or "").lower())
                 found = _seeds(words, seed_words, hashes)
-                place = found & np.uint64(FILTER_BITS - 1)
+                place = found & np.uint64(64 * len(bits) - 1)
                 hits = np.flatnonzero(bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
                 if len(hits):
                     for part in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * longest) + 1):

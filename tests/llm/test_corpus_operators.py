@@ -126,6 +126,28 @@ def test_edited_copies_in_many_documents_are_leaks(spark):
         assert texts[doc].split()[r.start] == f"{'ab'[item]}0"
 
 
+def test_leaks_equal_aligning_all_pairs_beside_a_phrase_that_all_share(spark):
+    """One phrase stands in every item and document; copies lose up to a third of their words."""
+    rng, common = random.Random(22), "answer the following question in short "
+    items = [common + t for t in prose(23, 40, "pqrstuv")] + [common + "please"] * 2
+    texts = [common + t for t in prose(24, 60)]
+    for i in range(30):
+        copy = [w if rng.random() > i / 90 else "other" for w in items[i].split()]
+        texts[i] += " " + " ".join(copy)
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, texts + texts[:3]), bench)
+    words_of = lambda t: tuple(decontamination.WORD.findall(t.lower()))
+    want = {(d, i) for d, t in enumerate(texts + texts[:3]) for i, item in enumerate(items) if decontamination.align(words_of(t), words_of(item))[0] >= 0.5}
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got <= want and len(got) >= 0.9 * len(want) and {d for d, _ in got} == {d for d, _ in want}
+
+
+def test_common_phrases_cause_no_search(spark):
+    placed = [(i, 40, 0, 7) for i in range(20)] + [(i, 40, 9, 100 + i) for i in range(20)] + [(50, 6, p, 7) for p in range(3)]
+    seeds = decontamination._rare_seeds(spark.createDataFrame(placed, "_item long, _size int, _place int, _hash long"), 4, 0.5, 8)
+    assert {tuple(r) for r in seeds.collect()} == {(i, 100 + i) for i in range(20)} | {(50, 7)}
+
+
 def test_toxicity_on_texts_not_learned_from(spark):
     texts, labels = prose(7, 400), []
     for i in range(0, 400, 4):
