@@ -8,7 +8,9 @@ boilerplate.  Phrases, quotations and mirrored pages stay.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -40,14 +42,24 @@ ENDS_P = frozenset(
     "header hr li main menu nav ol p pre search section summary table ul".split()
 )
 P_ENDED = (frozenset(("p",)), frozenset(("button", "caption", "marquee", "object", "table", "td", "template", "th")))
-# Classes, ids and roles that mark an element as boilerplate.
+# A name falls into parts at marks, digits and where capitals begin.
+NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Parts of classes, ids and roles that mark an element as boilerplate, and those that only lay out a page, as in "has-sidebar".
+LAYOUT = frozenset("content has layout no with without".split())
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing "
+    "disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
 
+@lru_cache(maxsize=1 << 14)
+def is_mark(name: str) -> bool:
+    """Whether a class, id or role such as ``comment-list`` or ``siteFooter`` marks boilerplate."""
+    parts = {p.lower() for p in NAME_PART.findall(name)}
+    return bool(parts & MARKS) and not parts & LAYOUT
+
+
 class _Blocks(HTMLParser):
     """Splits a page into blocks of text, each from an article (``main``), from boilerplate or from neither.
 
@@ -92,13 +104,13 @@ class _Blocks(HTMLParser):
             return
         zone = self.zone
         if zone != "unseen":
-            named = {w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().split()}
+            marked = any(is_mark(w) for name, value in attrs if name in ("class", "id", "role") for w in (value or "").split())
             hidden = any(name == "hidden" for name, _ in attrs)
             if tag in UNSEEN or hidden:
                 zone = "unseen"
             elif tag in BOILERPLATE:
                 zone = "boilerplate"
-            elif named & MARKS and tag not in ("html", "body"):
+            elif marked and tag not in ("html", "body"):
                 zone = "marked" if zone in ("other", "marked") else "boilerplate"
             elif tag in MAIN and zone == "marked":
                 zone = "nested"

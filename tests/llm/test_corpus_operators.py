@@ -321,6 +321,9 @@ def test_mirrored_pages_and_phrases_keep_their_text(spark):
         ("<div><p class='notice'>old browser<p>the text<p>goes on</div>", "the text goes on"),
         ("<ul><li class='ad'>buy<li>one<ul><li>two</ul><li>three</ul>", "one two three"),
         ("<table><tr><td class='ad'>buy<td>one<tr><td>two</table>", "one two"),
+        ("<article>the text<div class='comment-list'>so true</div><p id='cookieBanner'>we use cookies</p></article>", "the text"),
+        ("<div class='site-footer'>f</div><div class='ad-slot'>buy</div><div id='disqus_thread'>me too</div><p class='admin header2'>the text</p>", "the text"),
+        ("<div class='no-sidebar with-ads-left'>the text</div>", "the text"),
     ],
 )
 def test_marks_cover_their_own_element_only(html, text):
