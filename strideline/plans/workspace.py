@@ -142,8 +142,8 @@ def workspace_for(spark: SparkSession, tables_dir: str, incremental: bool = Fals
     """The workspace of ``tables_dir`` for this application.
 
     A change of the input files leads to a new workspace, so no job reads layers of
-    older input.  Incremental jobs keep one workspace and merge the changes into it,
-    also when a later application goes on with them.
+    older input.  Incremental jobs and streams keep one workspace and merge the changes into
+    it, also when a later application goes on with them.
     """
     version = "incremental" if incremental else input_version(spark, tables_dir)
     key = (spark.sparkContext.applicationId, tables_dir, version)

@@ -82,8 +82,8 @@ class DeliveryStream:
 
 
 def stream_upload_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the three streams over everything available and return the state of every upload."""
-    ws = workspace_for(spark, tables_dir)
+    """Run the three streams over all that is new and return the state of every upload."""
+    ws = workspace_for(spark, tables_dir, incremental=True)
     job = DeliveryStream(ws)
     with ws.lock_for("step:delivery-stream"):
         for query in job.start(tables_dir):
