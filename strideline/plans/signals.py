@@ -20,8 +20,9 @@ from strideline.operators.highpass import filter_eligibility, highpass as highpa
 from strideline.operators.ranking import top_k_per_group
 from strideline.operators.resample import resample
 from strideline.plans import training
-from strideline.plans.workspace import workspace_for
+from strideline.plans.workspace import Workspace, workspace_for
 from strideline.sources import corpus
+from strideline.sources.csv_folder import read_corpus_folder
 
 KEY = list(corpus.KEY)
 SAMPLES = list(corpus.SAMPLE_COLUMNS)
@@ -32,6 +33,16 @@ def ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.raw_layer(workspace_for(spark, tables_dir))
 
 
+def ingest_corpus_folder(ws: Workspace, root: str, strict: bool = False) -> DataFrame:
+    """Raw signal layer of a corpus folder with a subfolder per member, replacing that of the last run.
+
+    The layer is ``scanned``, by member; files set aside are in ``rejects/scanned_file``.
+    """
+    samples, aside = read_corpus_folder(ws.spark, root, strict, ws.signal)
+    ws.write(aside, "rejects/scanned_file")
+    return ws.write(samples, "scanned", ("member",)).select(*SAMPLES)
+
+
 def recording_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member, recording, corpus membership and export name of every received file."""
     return corpus.recording_names(workspace_for(spark, tables_dir).table("recordings"))
