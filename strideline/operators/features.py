@@ -50,8 +50,8 @@ def recording_features(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     All statistics but the median are algebraic and combine map-side.  The
     median of a long recording does not fit one task's memory, so it comes from
-    :func:`strideline.operators.median.exact_medians`, which narrows the middle
-    value down with bucket counts.
+    :func:`strideline.operators.median.exact_medians`, which sorts only the
+    values near the middle.
     """
     channels = ("ax", "ay", "az", "magnitude")
     medians = tuple(f"{c}_median" for c in channels)

@@ -1,9 +1,8 @@
 """Exact medians per group for groups of any size.
 
-Each group's range is cut into equal buckets and the values are counted per bucket.
-Only the bucket or two that hold the middle ranks are then sorted.  Every group and
-column takes this path; no step collects a group's values in one row, and none
-passes through the Spark driver.
+A sketch of each group gives two values that surely enclose the median.  The values
+between them are few; only they are sorted, and the rest below is counted.  Sketches
+and counts combine before the shuffle, so no step moves or collects a whole group.
 """
 
 from __future__ import annotations
@@ -14,24 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str], buckets: int = 4096) -> DataFrame:
-    """One row per group with ``<c>_median`` for each column (NULL when all values are NULL)."""
+def exact_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str], accuracy: int = 2000) -> DataFrame:
+    """One row per group with ``<c>_median`` for each column (NULL when all values are NULL).
+
+    About 4 / ``accuracy`` of a group's values are sorted.
+    """
+    # A sketched rank is off by at most 1 / accuracy of the group, so twice that encloses the middle.
+    around = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    bounds = df.groupBy(*keys).agg(
+        *[F.struct(F.percentile_approx(F.col(c).cast("double"), around, accuracy).alias("range"), F.count(c).alias("total")).alias(f"_{c}") for c in cols]
+    )
+    channels = [F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v"), F.col(f"_{c}.range").alias("range"), F.col(f"_{c}.total").alias("total")) for c in cols]
+    values = df.select(*keys, *cols).join(bounds, list(keys)).select(*keys, F.inline(F.array(*channels)))
+    # All values below the range count as one that comes first.
+    middle = F.when(F.col("v") >= F.col("range")[0], F.col("v")).alias("v")
     group = [*keys, "channel"]
-    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v")) for c in cols]))
-    # Equal values count together from here on.
-    values = df.select(*keys, pairs).where("v IS NOT NULL").groupBy(*group, "v").agg(F.count(F.lit(1)).alias("n"))
-    ranges = values.groupBy(*group).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("total"))
-    share = F.try_divide(F.col("v") - F.col("lo"), F.col("hi") - F.col("lo"))
-    bucket = F.coalesce(F.least(F.floor(share * buckets), F.lit(buckets - 1)), F.lit(0)).alias("bucket")
-    placed = values.join(ranges, group).select(*group, "v", "n", "total", bucket)
-    earlier = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = placed.groupBy(*group, "bucket", "total").agg(F.sum("n").alias("held"))
-    counts = counts.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
-    low, high = F.expr("(total - 1) div 2"), F.expr("total div 2")
-    middle = counts.where((F.col("before") <= high) & (F.col("before") + F.col("held") > low)).select(*group, "bucket", "before")
-    inside = Window.partitionBy(*group, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = placed.join(middle, [*group, "bucket"]).withColumn("upto", F.col("before") + F.sum("n").over(inside))
+    counted = values.where(F.col("v") <= F.col("range")[1]).groupBy(*group, "total", middle).agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("upto", upto)
     holds = lambda rank: F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("v")))
-    medians = ranked.groupBy(*group).agg(((holds(low) + holds(high)) / 2).alias("median"))
-    found = medians.groupBy(*keys).pivot("channel", list(cols)).agg(F.first("median"))
-    return found.select(*keys, *[F.col(c).alias(f"{c}_median") for c in cols])
+    median = (holds(F.expr("(total - 1) div 2")) + holds(F.expr("total div 2"))) / 2
+    medians = ranked.groupBy(*group).agg(median.alias("median")).groupBy(*keys).pivot("channel", list(cols)).agg(F.first("median"))
+    return bounds.select(*keys).join(medians, list(keys), "left").select(*keys, *[F.col(c).alias(f"{c}_median") for c in cols])

@@ -28,9 +28,15 @@ KEY = list(corpus.KEY)
 SAMPLES = list(corpus.SAMPLE_COLUMNS)
 
 
-def ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw signal layer of the current, accepted corpus files."""
-    return training.raw_layer(workspace_for(spark, tables_dir))
+def ingest_corpus(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Raw signal layer of the current, accepted corpus files.
+
+    With ``strict`` a rejected file stops the job with a ``ValueError`` that names it and the reason.
+    """
+    ws = workspace_for(spark, tables_dir)
+    if strict:
+        training.stop_on(corpus.file_rejects(training.files(ws)))
+    return training.raw_layer(ws)
 
 
 def ingest_corpus_folder(ws: Workspace, root: str, strict: bool = False) -> DataFrame:

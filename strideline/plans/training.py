@@ -49,6 +49,13 @@ def reject_rows(df: DataFrame, kind: str, ref) -> DataFrame:
     return df.select(F.lit(kind).alias("kind"), ref.alias("ref"), "reason")
 
 
+def stop_on(rejects: DataFrame, shown: int = 5) -> None:
+    """Raise a ``ValueError`` that names the first rejected items, if there are any."""
+    found = rejects.orderBy("ref").limit(shown).collect()
+    if found:
+        raise ValueError("; ".join(f"{r.kind} {r.ref}: {r.reason}" for r in found))
+
+
 def files(ws: Workspace) -> DataFrame:
     """Current corpus file versions with the reason each was rejected (NULL if accepted)."""
     return ws.layer("files", lambda: corpus.classify_files(ws.table("recordings")))

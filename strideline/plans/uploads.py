@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strideline.config import FEATURE_NAMES
+from strideline.functions.features import magnitude
 from strideline.functions.names import class_name, utc_date
+from strideline.operators.spectrum import strongest_frequency
+from strideline.operators.windows import window_index
 from strideline.plans import classify, training
 from strideline.plans.workspace import workspace_for
 from strideline.sources import uploads as up
@@ -15,9 +18,28 @@ from strideline.sources import uploads as up
 SHORTEST_BUCKET = -14
 
 
-def classify_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Walking/jumping label of every full window of every accepted upload."""
-    return classify.run(workspace_for(spark, tables_dir))
+def classify_uploads(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Walking/jumping label of every full window of every accepted upload.
+
+    With ``strict`` a rejected upload stops the job with a ``ValueError`` that names it and the reason.
+    """
+    ws = workspace_for(spark, tables_dir)
+    if strict:
+        classify.upload_checks(ws)
+        training.stop_on(ws.read("rejects/upload"))
+    return classify.run(ws)
+
+
+def step_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps or jumps per second in every classified window: the strongest frequency from 0.5 to 5 Hz."""
+    ws = workspace_for(spark, tables_dir)
+    size = ws.signal.window_samples
+    samples = classify.upload_preprocessed(ws).withColumn("window_index", window_index("seq", size))
+    labelled = classify.predictions(ws).select("upload_id", "window_index", "label")
+    strength = magnitude(F.col("ax"), F.col("ay"), F.col("az")).alias("magnitude")
+    moves = samples.join(labelled, ["upload_id", "window_index"]).select("upload_id", "window_index", "label", "seq", strength)
+    found = strongest_frequency(moves, ["upload_id", "window_index", "label"], "seq", "magnitude", ws.signal.sample_rate_hz, [k / 20 for k in range(10, 101)])
+    return found.select("upload_id", "window_index", "label", F.col("frequency").alias("cadence_hz"), F.col("share").alias("rhythm"))
 
 
 def scan_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strideline.plans import classify, erasure, uploads
+from strideline.plans import classify, erasure, signals, uploads
 from strideline.plans.workspace import Workspace, workspace_for
 
 TABLES = ("recordings", "readings", "model_weights")
@@ -110,3 +111,12 @@ def test_a_member_without_data_changes_nothing(spark, tables, tmp_path):
     copy = copy_of(ws, tmp_path)
     assert all(r.rows_removed == 0 for r in erasure.erase_from(copy, "nobody").collect())
     assert files_below(local(copy)) == files_below(local(ws))
+
+
+def test_strict_jobs_name_what_is_wrong(spark, tables, tmp_path):
+    with pytest.raises(ValueError, match="^upload 4: too_short$"):
+        uploads.classify_uploads(spark, tables[0], strict=True)
+    recordings = spark.read.parquet(f"{tables[0]}/recordings.parquet").limit(2)
+    recordings.withColumns({"header": F.lit("a,b"), "file_path": F.lit("rawData/ann/walk.csv")}).write.parquet(f"{tmp_path}/recordings.parquet")
+    with pytest.raises(ValueError, match="^file rawData/ann/walk.csv: missing_columns$"):
+        signals.ingest_corpus(spark, str(tmp_path), strict=True)

@@ -58,7 +58,7 @@ def test_exact_medians_large_groups(spark):
     for k, vals in data.items():
         rows += [(k, float(v)) for v in vals]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["v_median"] for r in exact_medians(df, ["k"], ["v"], buckets=16).collect()}
+    got = {r["k"]: r["v_median"] for r in exact_medians(df, ["k"], ["v"], accuracy=100).collect()}
     for k, vals in data.items():
         assert got[k] == pytest.approx(float(np.median(vals)), abs=0, rel=1e-15)
 
@@ -67,7 +67,7 @@ def test_medians_of_columns_of_unequal_length(spark):
     rng = np.random.default_rng(9)
     long, short = rng.normal(size=900), rng.normal(size=4)
     rows = [("g", float(v), float(short[i]) if i < 4 else None, None) for i, v in enumerate(long)]
-    got = exact_medians(spark.createDataFrame(rows, "k string, x double, y double, z double"), ["k"], ["x", "y", "z"], buckets=8).collect()
+    got = exact_medians(spark.createDataFrame(rows, "k string, x double, y double, z double"), ["k"], ["x", "y", "z"], accuracy=50).collect()
     assert got[0].asDict() == {"k": "g", "x_median": float(np.median(long)), "y_median": float(np.median(short)), "z_median": None}
 
 
