@@ -21,8 +21,10 @@ from strideline.llm.common import id_key, join_hot, key_to_id
 from strideline.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-# Bits per seed in the filter that documents are searched with.
-FILTER_DENSITY = 32
+# The filter that documents are searched with has at least this many bits per seed.  Each seed
+# sets two, by the low and the high half of its hash, so that about one run in 1,000 passes by chance.
+FILTER_DENSITY = 64
+HALVES = (0, 32)
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,16 +75,25 @@ def align(passage: tuple[str, ...], item: tuple[str, ...]) -> tuple[float, int,
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit per hash value modulo the filter's size, which is a power of two and follows the number of seeds."""
+    """The bits of all seeds; the filter's size is a power of two and follows their number."""
     bits = 1 << max(16, (FILTER_DENSITY * seeds.count()).bit_length())
-    bit = F.col("_hash").bitwiseAND(F.lit(bits - 1))
-    word = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    found = seeds.groupBy(F.shiftright(bit, 6).alias("_place")).agg(F.bit_or(word).alias("_word")).toPandas()
+    bit = F.explode(F.array(*[F.shiftrightunsigned("_hash", half).bitwiseAND(F.lit(bits - 1)) for half in HALVES])).alias("_bit")
+    word = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit").bitwiseAND(F.lit(63)).cast("int"))
+    found = seeds.select(bit).groupBy(F.shiftright("_bit", 6).alias("_place")).agg(F.bit_or(word).alias("_word")).toPandas()
     words = np.zeros(bits // 64, np.int64)
     words[found["_place"].to_numpy(np.int64)] = found["_word"].to_numpy(np.int64)
     return words.view(np.uint64)
 
 
+def _possible(seeds: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Places of the seeds that pass the filter."""
+    hits = np.arange(len(seeds))
+    for half in HALVES:
+        place = seeds[hits] >> np.uint64(half) & np.uint64(64 * len(bits) - 1)
+        hits = hits[bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) > 0]
+    return hits
+
+
 def _rare_seeds(placed: DataFrame, seed_words: int, min_score: float, max_items: int) -> DataFrame:
     """The seeds to search for: ``_item`` and ``_hash``, from all runs of all items with their ``_place``.
 
@@ -142,8 +153,7 @@ def find_leaks(
             for doc, text in zip(batch["_doc"], batch["_text"]):
                 words = WORD.findall((text or "").lower())
                 found = _seeds(words, seed_words, hashes)
-                place = found & np.uint64(64 * len(bits) - 1)
-                hits = np.flatnonzero(bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
+                hits = _possible(found, bits)
                 if len(hits):
                     for part in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * longest) + 1):
                         start = max(0, int(part[0]) - longest)

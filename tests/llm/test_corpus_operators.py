@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -142,6 +143,14 @@ def test_leaks_equal_aligning_all_pairs_beside_a_phrase_that_all_share(spark):
     assert got <= want and len(got) >= 0.9 * len(want) and {d for d, _ in got} == {d for d, _ in want}
 
 
+def test_the_filter_passes_all_seeds_and_little_else(spark):
+    rng = random.Random(25)
+    seeds = [rng.getrandbits(64) - 2**63 for _ in range(3000)]
+    bits = decontamination._seed_filter(spark.createDataFrame([(s,) for s in seeds], "_hash long"))
+    passed = lambda values: len(decontamination._possible(np.array(values, np.int64).view(np.uint64), bits))
+    assert passed(seeds) == 3000 and passed([rng.getrandbits(64) - 2**63 for _ in range(100_000)]) < 300
+
+
 def test_common_phrases_cause_no_search(spark):
     placed = [(i, 40, 0, 7) for i in range(20)] + [(i, 40, 9, 100 + i) for i in range(20)] + [(50, 6, p, 7) for p in range(3)]
     seeds = decontamination._rare_seeds(spark.createDataFrame(placed, "_item long, _size int, _place int, _hash long"), 4, 0.5, 8)
