@@ -1,9 +1,10 @@
 """Words that stand together more often than chance explains, per language.
 
-Phrases are found level by level: a phrase can only be frequent if its parts are.  The
-frequent phrases of one length go to all tasks as a double-array trie; NumPy walks it from
-every text position at once, which shows which phrases of the next length to consider.  A
-last walk counts how often each state is reached, and the counts of all tasks are summed.
+Phrases are counted level by level: a phrase can only be frequent if its parts are.  Texts
+become word numbers, and a phrase the numbers of its words packed into integers, which NumPy
+counts by portion and Spark sums.  A bitmap of limited size tells the tasks which phrases
+of one length are frequent.  It may let some others through, whose counts then drop them, so
+each length takes one pass over the texts however many phrases there are.
 """
 
 from __future__ import annotations
@@ -15,17 +16,19 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideline.llm.common import join_hot
-from strideline.llm.phrase_trie import build_trie
 from strideline.operators.ranking import dense_positions
 from strideline.sources.tables import read_table
 
 # Marks that no phrase crosses; "." stands for all of them in a list of tokens.
 MARKS = [b".", b",", b";", b":", b"!", b"?", b"\n", b"\v", b"\f", b"\r"]
 PORTION = 1 << 22
+# The bitmap of frequent phrases is put together from blocks of this many bits (binary logarithm).
+BLOCK_BITS = 20
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -74,106 +77,139 @@ def _coded(texts: DataFrame, lexicon: DataFrame, max_lexicon: int) -> DataFrame:
     A lexicon of up to ``max_lexicon`` words goes to all tasks; a larger one is joined.
     """
     if lexicon.count() <= max_lexicon:
-        known = defaultdict(dict)
-        for lang, word, code in lexicon.select("lang", "word", "code").toPandas().itertuples(index=False):
-            known[lang][word.encode("utf-8", "surrogatepass")] = code
-        shared = texts.sparkSession.sparkContext.broadcast(dict(known))
+
+        def join_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for lang, rows in batch.groupby("lang"):
+                    words = " ".join(rows["word"]).encode("utf-8", "surrogatepass")
+                    yield pd.DataFrame({"lang": [lang], "words": [words], "codes": [rows["code"].to_numpy(np.int32).tobytes()]})
+
+        # Many words in each row, as a row per word would take the driver far more memory.
+        lists = lexicon.select("lang", "word", "code").mapInPandas(join_words, "lang string, words binary, codes binary")
+        shared = texts.sparkSession.sparkContext.broadcast([(lang, bytes(words), bytes(codes)) for lang, words, codes in lists.toLocalIterator()])
 
         def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            known = defaultdict(dict)
+            for lang, words, codes in shared.value:
+                known[lang].update(zip(words.split(b" "), np.frombuffer(codes, np.int32).tolist()))
             for lang, tokens in _portions(batches):
-                codes = np.fromiter(map(shared.value.get(lang, {}).get, tokens, repeat(0)), np.int32, len(tokens))
+                codes = np.fromiter(map(known[lang].get, tokens, repeat(0)), np.int32, len(tokens))
                 yield pd.DataFrame({"_codes": [codes.tobytes()]})
 
         return texts.mapInPandas(encode, "_codes binary").checkpoint()
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, lang, text in zip(batch["_row"], batch["_lang"], batch["_text"]):
-                tokens = [t.decode("utf-8", "surrogatepass") for t in _tokens([text])]
-                yield pd.DataFrame({"_row": row, "_place": range(len(tokens)), "lang": lang, "word": tokens})
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, tokens in _portions(batches):
+            own, words = pd.factorize(np.array(tokens, object))
+            yield pd.DataFrame({"lang": [lang], "_words": [[w.decode("utf-8", "surrogatepass") for w in words]], "_own": [own.astype(np.int32).tobytes()]})
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def renumber(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"_codes": [np.asarray(c, np.int32).tobytes() for c in batch["_codes"]]})
+            codes = [np.asarray(c, np.int32)[np.frombuffer(own, np.int32)].tobytes() for c, own in zip(batch["_all"], batch["_own"])]
+            yield pd.DataFrame({"_codes": codes})
 
-    tokens = texts.withColumn("_row", F.monotonically_increasing_id()).mapInPandas(spread, "_row long, _place int, lang string, word string")
-    found = join_hot(tokens, lexicon.select("lang", "word", "code"), ["lang", "word"], "left")
+    # Each portion numbers its own words first, so that only its distinct words are joined.
+    portions = texts.mapInPandas(number, "lang string, _words array<string>, _own binary").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    words = portions.select("_row", "lang", F.posexplode("_words").alias("_place", "word"))
+    found = join_hot(words, lexicon.select("lang", "word", "code"), ["lang", "word"], "left")
     ordered = F.sort_array(F.collect_list(F.struct("_place", F.coalesce("code", F.lit(0)).alias("code"))))
-    codes = found.groupBy("_row").agg(F.transform(ordered, lambda x: x["code"]).alias("_codes"))
-    return codes.select("_codes").mapInPandas(pack, "_codes binary").checkpoint()
+    codes = found.groupBy("_row").agg(F.transform(ordered, lambda x: x["code"]).alias("_all"))
+    return portions.select("_row", "_own").join(codes, "_row").select("_all", "_own").mapInPandas(renumber, "_codes binary").checkpoint()
 
 
-def _tries(phrases: DataFrame, length: int, max_phrases: int) -> Iterator[tuple]:
-    """Tries of at most about ``max_phrases`` phrases each, with the state of each phrase.
+def _packed(codes: np.ndarray, places: np.ndarray, length: int, bits: int) -> list[np.ndarray]:
+    """The ``length`` word numbers from each place on, of ``bits`` bits each, in as few integers as hold them."""
+    keys = []
+    for k in range(length):
+        if k % (63 // bits) == 0:
+            keys.append(np.zeros(len(places), np.int64))
+        keys[-1] = keys[-1] << bits | codes[places + k]
+    return keys
 
-    Yields the broadcast trie, a table (``_state``, ``phrase``) and whether it holds all phrases.
-    """
-    spark = phrases.sparkSession
-    parts = max(1, -(-phrases.count() // max_phrases))
-    words = [F.coalesce(F.get("phrase", F.lit(k)), F.lit(0)).alias(f"_{k}") for k in range(length)]
-    for part in range(parts):
-        own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).select(*words).toPandas()
-        trie, ends = build_trie(own.to_numpy(np.int64).reshape(-1, length))
-        states = spark.createDataFrame(own.assign(_state=ends.astype(np.int64)), ", ".join(f"_{k} int" for k in range(length)) + ", _state long")
-        phrase = F.filter(F.array(*[f"_{k}" for k in range(length)]), lambda w: w > 0).alias("phrase")
-        yield spark.sparkContext.broadcast(trie), states.select("_state", phrase), parts == 1
-
-
-def _longer_phrases(coded: DataFrame, phrases: DataFrame, length: int, min_count: int, max_phrases: int) -> DataFrame:
-    """Phrases of ``length`` + 1 words that may be frequent, given all frequent ones of ``length`` words."""
-    found = []
-    for shared, states, complete in _tries(phrases, length, max_phrases):
-
-        def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            keys, size = [], 0
-            for batch in batches:
-                for data in batch["_codes"]:
-                    codes = np.frombuffer(data, np.int32)
-                    *_, (places, ends) = shared.value.walk(codes, length)
-                    # The next word must be frequent, and so must the phrase that ends with it.
-                    goes_on = np.append(codes, np.zeros(length + 1, np.int32))[places + length] > 0
-                    if complete:
-                        frequent = np.zeros(len(codes) + 1, bool)
-                        frequent[places] = True
-                        goes_on &= frequent[places + 1]
-                    places, ends = places[goes_on], ends[goes_on]
-                    keys.append(ends.astype(np.int64) << 32 | codes[places + length])
-                    size += len(places)
-                    if size > PORTION:
-                        yield _tally(keys)
-                        keys, size = [], 0
-            if keys:
-                yield _tally(keys)
-
-        seen = coded.mapInPandas(extend, "_key long, n int").groupBy("_key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        seen = seen.select(F.shiftright("_key", 32).alias("_state"), F.col("_key").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("_next"))
-        found.append(seen.join(states, "_state").select(F.concat("phrase", F.array("_next")).alias("phrase")).checkpoint())
-    return reduce(DataFrame.union, found)
 
+def _unpacked(length: int, bits: int) -> Column:
+    """The word numbers of a phrase as an array, from its columns ``_k0``, ``_k1`` and so on."""
+    each = 63 // bits
+    words = []
+    for k in range(length):
+        last = min(length, (k // each + 1) * each) - 1
+        words.append(F.shiftright(f"_k{k // each}", bits * (last - k)).bitwiseAND(F.lit((1 << bits) - 1)).cast("int"))
+    return F.array(*words)
 
-def _tally(keys: list[np.ndarray]) -> pd.DataFrame:
-    values, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return pd.DataFrame({"_key": values, "n": counts.astype(np.int32)})
 
+def _slots(keys: list[np.ndarray], size: int) -> np.ndarray:
+    """The place of each phrase in a bitmap of 2 ** ``size`` bits."""
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        mixed = (mixed ^ key.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - size)).astype(np.int64)
 
-def _phrase_counts(coded: DataFrame, phrases: DataFrame, length: int, max_phrases: int) -> DataFrame:
-    """How often each phrase occurs: ``phrase``, ``n``."""
-    found = []
-    for shared, states, _ in _tries(phrases, length, max_phrases):
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trie = shared.value
-            total = np.zeros(len(trie.check), np.int64)
-            for batch in batches:
-                for data in batch["_codes"]:
-                    for _, ends in trie.walk(np.frombuffer(data, np.int32), length):
-                        total += np.bincount(ends, minlength=len(total))
-            reached = np.flatnonzero(total)
-            yield pd.DataFrame({"_state": reached, "n": total[reached]})
+def _bitmap(phrases: DataFrame, max_phrases: int) -> tuple[Broadcast, int]:
+    """A bitmap in which the bits of all given phrases are set, and the binary logarithm of its size."""
+    size = max(BLOCK_BITS, (16 * min(phrases.count(), max_phrases)).bit_length())
+    names = [c for c in phrases.columns if c.startswith("_k")]
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            slots = np.unique(_slots([batch[c].to_numpy(np.int64) for c in names], size))
+            yield pd.DataFrame({"_block": slots >> BLOCK_BITS, "_bit": slots & (1 << BLOCK_BITS) - 1})
+
+    def fill(block: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(1 << BLOCK_BITS, bool)
+        bits[block["_bit"]] = True
+        return pd.DataFrame({"_block": block["_block"].iloc[:1], "_bits": [np.packbits(bits).tobytes()]})
+
+    blocks = phrases.select(*names).mapInPandas(place, "_block long, _bit long").distinct().groupBy("_block").applyInPandas(fill, "_block long, _bits binary")
+    bitmap = np.zeros(1 << size - 3, np.uint8)
+    for block, bits in blocks.toLocalIterator():
+        bitmap[block << BLOCK_BITS - 3 : block + 1 << BLOCK_BITS - 3] = np.frombuffer(bits, np.uint8)
+    return phrases.sparkSession.sparkContext.broadcast(bitmap), size
+
+
+def _tally(keys: list[np.ndarray]) -> pd.DataFrame:
+    """Each distinct phrase and how often it occurs."""
+    if len(keys) == 1:
+        values, counts = np.unique(keys[0], return_counts=True)
+        return pd.DataFrame({"_k0": values, "n": counts})
+    order = np.lexsort(keys[::-1])
+    keys = [key[order] for key in keys]
+    starts = np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))[: len(order)])
+    return pd.DataFrame({**{f"_k{i}": key[starts] for i, key in enumerate(keys)}, "n": np.diff(np.append(starts, len(order)))})
+
+
+def _frequent_phrases(coded: DataFrame, shorter: DataFrame | None, length: int, bits: int, min_count: int, max_phrases: int) -> DataFrame:
+    """Phrases of ``length`` words with ``min_count`` or more occurrences ``n``, given those one word shorter."""
+    shared, size = (None, 0) if shorter is None else _bitmap(shorter, max_phrases)
+    names = [f"_k{i}" for i in range(-(-length // (63 // bits)))]
+
+    def phrases_in(codes: np.ndarray) -> list[np.ndarray]:
+        codes = np.append(codes, np.zeros(length, np.int32))
+        places = np.flatnonzero(codes)
+        for k in range(1, length):
+            places = places[codes[places + k] > 0]
+            if shared is not None and k == length - 2:
+                slots = _slots(_packed(codes, places, length - 1, bits), size)
+                frequent = np.zeros(len(codes) + 1, bool)
+                frequent[places] = shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1
+                places = places[frequent[places] & frequent[places + 1]]
+        return _packed(codes, places, length, bits)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, held = [], 0
+        for batch in batches:
+            for data in batch["_codes"]:
+                found.append(phrases_in(np.frombuffer(data, np.int32)))
+                held += len(found[-1][0])
+                if held > PORTION:
+                    yield _tally([np.concatenate(key) for key in zip(*found)])
+                    found, held = [], 0
+        if found:
+            yield _tally([np.concatenate(key) for key in zip(*found)])
 
-        summed = coded.mapInPandas(count, "_state long, n long").groupBy("_state").agg(F.sum("n").alias("n"))
-        found.append(summed.join(states, "_state").select("phrase", "n").checkpoint())
-    return reduce(DataFrame.union, found)
+    seen = coded.mapInPandas(count, ", ".join(f"{c} long" for c in names) + ", n long")
+    return seen.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint()
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -208,7 +244,7 @@ def collocations(
     lang_col: str = "lang",
     text_col: str = "text",
     max_lexicon: int = 1 << 20,
-    max_phrases: int = 1 << 19,
+    max_phrases: int = 1 << 24,
 ) -> DataFrame:
     """The phrases of 2 to ``max_words`` words that hold together best in each language.
 
@@ -223,9 +259,9 @@ def collocations(
 
     * A missing text is empty; texts without a language count as ``und``.  Repeated rows
       count each time.  Other columns are ignored.  An empty table gives no rows.
-    * A trie holds about ``max_phrases`` phrases.  More phrases take more walks over the
-      numbered texts, so ``min_count`` should grow with a corpus.  A lexicon of over
-      ``max_lexicon`` frequent words is joined instead of sent to all tasks.
+    * The bitmap that all tasks hold has two to four bytes per frequent phrase, for up to
+      ``max_phrases``.  With more phrases it spares less counting; the result is the same.
+      A lexicon of over ``max_lexicon`` frequent words is joined instead of sent to all tasks.
     """
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("_lang"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
@@ -236,10 +272,12 @@ def collocations(
     lexicon = dense_positions(words.where("word IS NOT NULL"), [], [F.desc("n"), "lang", "word"]).withColumn("code", F.col("position").cast("int") + 1)
     coded = _coded(texts, lexicon, max_lexicon)
 
-    levels = [lexicon.select(F.array("code").alias("phrase"))]
-    for length in range(1, max_words):
-        levels.append(_longer_phrases(coded, levels[-1], length, min_count, max_phrases))
-    counts = _phrase_counts(coded, reduce(DataFrame.union, levels), max_words, max_phrases)
+    bits = max(1, lexicon.count().bit_length())
+    levels, found = [lexicon.select(F.array("code").alias("phrase"), "n")], None
+    for length in range(2, max_words + 1):
+        found = _frequent_phrases(coded, found, length, bits, min_count, max_phrases)
+        levels.append(found.select(_unpacked(length, bits).alias("phrase"), "n"))
+    counts = reduce(DataFrame.union, levels)
 
     found = _weakest_cuts(counts).join(_most_frequent_around(counts), "phrase", "left")
     found = found.where(F.coalesce(100 * F.col("around") < covered_percent * F.col("a"), F.lit(True)))

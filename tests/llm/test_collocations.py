@@ -56,6 +56,28 @@ def test_small_tries_and_a_joined_lexicon_give_the_same(spark):
     assert {tuple(r) for r in found.collect()} == expected(rows, 2000, 4)
 
 
+def test_more_phrases_take_no_more_passes_over_the_texts(spark, monkeypatch):
+    rows = made_up_texts()
+    docs = spark.createDataFrame([(i, *r, "a", "b", "c") for i, r in enumerate(rows)], DOC).repartition(3)
+    passes, run = [], type(docs).mapInPandas
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda self, *args, **more: passes.append(1) or run(self, *args, **more))
+    taken = []
+    for max_phrases in (2, 10_000):
+        passes.clear()
+        found = phrases.collocations(docs, max_words=3, min_count=4, max_phrases=max_phrases)
+        taken.append(len(passes))
+        assert {tuple(r) for r in found.collect()} == expected(rows, 2000, 4)
+    assert taken[0] == taken[1]
+
+
+def test_long_phrases_are_counted_in_several_integers():
+    rng = np.random.default_rng(3)
+    codes = rng.integers(1, 4, 500).astype(np.int32) << 20
+    keys = phrases._packed(codes, np.arange(497), 4, 23)
+    assert len(keys) == 2
+    assert sorted(phrases._tally(keys)["n"]) == sorted(Counter(tuple(codes[i : i + 4].tolist()) for i in range(497)).values())
+
+
 def test_the_trie_reaches_each_phrase_as_often_as_it_occurs():
     rng = np.random.default_rng(5)
     text = rng.integers(0, 300, 4000).astype(np.int32) ** 2
