@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strideline.config import FEATURE_NAMES, ModelParams
 from strideline.operators import metrics
+from strideline.operators.holdout import leave_one_out
 from strideline.operators.model import (
     LinearModel, fit_scaler, margin, objective_gradient, sigmoid, train_logistic, training_history,
 )
@@ -97,3 +98,19 @@ def test_calibration_bins(spark):
     assert got[1] == (0.25, 0.5, 0, 0, None, None)
     assert got[2] == (0.5, 0.75, 1, 1, 0.5, 1.0)
     assert got[3] == (0.75, 1.0, 2, 2, pytest.approx(0.9), 1.0)
+
+
+def test_leave_one_out_fits_all_groups_in_few_jobs(spark):
+    df, *_ = _features(spark, 600)
+    df = df.withColumn("member", F.concat(F.lit("m"), F.pmod(F.xxhash64("ax_mean"), F.lit(5)).cast("string"))).persist()
+    spark.sparkContext.setJobGroup("folds", "all folds")
+    got = {r["member"]: (r["windows"], r["correct"]) for r in leave_one_out(df, "member").collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("folds"))
+    spark.sparkContext.setJobGroup("single", "one fold at a time")
+    for member in got:
+        model, _ = train_logistic(df.where(F.col("member") != member))
+        mine = df.where(F.col("member") == member).select("label", (margin(model) > 0).cast("int").alias("prediction"))
+        assert got[member] == (mine.count(), mine.where("label = prediction").count())
+    assert len(got) == 5
+    assert jobs < len(spark.sparkContext.statusTracker().getJobIdsForGroup("single")) / 2
+    df.unpersist()
