@@ -2,7 +2,8 @@
 
 A sketch of each group gives two values that surely enclose the median.  The values
 between them are few; only they are sorted, and the rest below is counted.  Sketches
-and counts combine before the shuffle, so no step moves or collects a whole group.
+and counts combine before the shuffle, and the enclosing values, one row per group, are
+broadcast, so no step moves or collects a whole group.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str], accur
         *[F.struct(F.percentile_approx(F.col(c).cast("double"), around, accuracy).alias("range"), F.count(c).alias("total")).alias(f"_{c}") for c in cols]
     )
     channels = [F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v"), F.col(f"_{c}.range").alias("range"), F.col(f"_{c}.total").alias("total")) for c in cols]
-    values = df.select(*keys, *cols).join(bounds, list(keys)).select(*keys, F.inline(F.array(*channels)))
+    values = df.select(*keys, *cols).join(F.broadcast(bounds), list(keys)).select(*keys, F.inline(F.array(*channels)))
     # All values below the range count as one that comes first.
     middle = F.when(F.col("v") >= F.col("range")[0], F.col("v")).alias("v")
     group = [*keys, "channel"]
