@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.operators.highpass import preprocess
 from strideline.operators.ranking import dense_positions
+from strideline.plans.training import preprocess_by_member
 from strideline.plans.workspace import Workspace, workspace_for
 from strideline.sources import corpus, store
 
@@ -89,7 +89,8 @@ class CorpusStore:
         files = self._stage(with_line_versions(corpus.classify_files(first), readings), "files")
         corpus.samples_of(files.where(F.col("reason").isNull()), readings).write.mode("overwrite").partitionBy("member").parquet(self.raw_path)
         if with_preprocessed:
-            processed, _ = preprocess(self.raw(), KEY, "seq", self.ws.signal)
+            processed, _ = preprocess_by_member(self.raw(), files.where(F.col("reason").isNull()), self.ws.signal)
+            processed = processed.select(*corpus.SAMPLE_COLUMNS)
             processed.write.mode("overwrite").partitionBy("member").parquet(self.pre_path)
             files.write.mode("overwrite").parquet(self.pre_files_path)
         self._log_batch(cutoff, 0)
@@ -108,7 +109,7 @@ class CorpusStore:
     def _rewrite(self, path: str, changed: DataFrame, fresh: DataFrame, name: str) -> None:
         """Replace the changed recordings of a layer; only the folders of their members are written."""
         members = changed.select("member").distinct()
-        kept = self._layer(path).join(members, "member", "left_semi").join(changed, KEY, "left_anti")
+        kept = self._layer(path).join(F.broadcast(members), "member", "left_semi").join(F.broadcast(changed), KEY, "left_anti")
         staging = f"{self.root}/staging/{name}"
         kept.unionByName(fresh.select(*corpus.SAMPLE_COLUMNS)).write.mode("overwrite").partitionBy("member").parquet(staging)
         # Folder names only, for the renames.
@@ -144,7 +145,8 @@ class CorpusStore:
         changed = self._changed(files, self.spark.read.parquet(self.pre_files_path) if known else files.limit(0), "changed-preprocessed")
         n = changed.count()
         if n:
-            processed, rejected = preprocess(self.raw().join(changed, KEY, "left_semi"), KEY, "seq", self.ws.signal)
+            accepted = files.where(F.col("reason").isNull()).join(changed, KEY, "left_semi")
+            processed, rejected = preprocess_by_member(self.raw(), accepted, self.ws.signal)
             self._rewrite(self.pre_path, changed, processed, "preprocessed")
             self._replace_rejects(changed, rejected)
             self._stage(files, "files-preprocessed")
