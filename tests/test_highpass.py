@@ -104,3 +104,16 @@ def test_preprocess_rejects_and_partitioning(spark):
     assert all(x[:4] == y[:4] and all(abs(p - q) < 1e-9 for p, q in zip(x[4:], y[4:])) for x, y in zip(a, b))
     # a constant axis stays constant
     assert {r[4] for r in a} == {2.0}
+
+
+def test_gaps_are_filled_alike_in_one_and_in_several_blocks_without_sorting_frames(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(20_000, 3)) + 2.0
+    rows = [("r", i, None if i < 9000 else i / 100.0, *(None if i % 7 == j or i < 3 else float(x[i, j]) for j in range(3))) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "rec string, seq long, time double, ax double, ay double, az double")
+    whole, _ = preprocess(df, ["rec"])
+    blocks, _ = preprocess(df, ["rec"], params=SignalParams(block_samples=8000, halo_samples=6000))
+    a, b = (np.array(d.orderBy("seq").select("time", "ax", "ay", "az").collect(), dtype=float) for d in (whole, blocks))
+    assert a.shape == (20_000, 4) and np.max(np.abs(a - b)) < 1e-6
+    # Frames over samples are left for the means of long recordings only.
+    assert "FlatMapGroupsInArrow" in whole._jdf.queryExecution().optimizedPlan().toString()
