@@ -81,3 +81,15 @@ def test_per_record_normalisation(spark):
     assert z[0] == pytest.approx([-0.848528, -0.565685, -0.282843, 1.697056], abs=1e-6)
     assert z[1] == [None, None]
     assert z[2] == [None, None, None]
+
+
+def test_window_features_move_samples_once(spark):
+    found = window_features(spark.createDataFrame([], SCHEMA), ["rec"], with_bounds=True)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_windows_without_spread_or_values_have_missing_features(spark):
+    rows = [("r", i, i / 100.0, 0.1, None, float(i % 2)) for i in range(500)]
+    row = window_features(spark.createDataFrame(rows, SCHEMA), ["rec"]).first()
+    assert (row.ax_mean, row.ax_std, row.ax_skew, row.ax_kurtosis) == (pytest.approx(0.1), 0.0, None, None)
+    assert row.ay_mean is None and row.magnitude_median is None and row.az_median == 0.5
