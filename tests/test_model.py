@@ -10,7 +10,7 @@ from strideline.config import FEATURE_NAMES, ModelParams
 from strideline.operators import metrics
 from strideline.operators.holdout import leave_one_out
 from strideline.operators.model import (
-    LinearModel, fit_scaler, margin, objective_gradient, sigmoid, train_logistic, training_history,
+    LinearModel, fit_scaler, margin, objective_gradient, sigmoid, train_logistic, train_penalties, training_history,
 )
 
 
@@ -62,6 +62,15 @@ def test_logistic_fit_reaches_stationary_point(spark):
     assert max(abs(g) for g in grad) <= 1e-4
 
 
+def test_penalties_share_a_scaler_and_fit_like_single_models(spark):
+    df, _, _, _ = _features(spark)
+    train = df.where("split = 'train'")
+    for penalty, model in zip((1e-3, 1.0), train_penalties(train, ModelParams(), (1e-3, 1.0))):
+        single, _ = train_logistic(train, ModelParams(reg_param=penalty))
+        assert (model.mean, model.scale) == (single.mean, single.scale)
+        assert np.allclose(model.weight, single.weight, atol=1e-3)
+
+
 def test_history_matches_numpy(spark):
     df, x, y, split = _features(spark)
     means, scales = fit_scaler(df.where("split = 'train'"))
