@@ -16,7 +16,7 @@ from strideline.operators.ordered import moving_average
 from strideline.operators.splits import combine_splits, stratified_split
 from strideline.plans import incremental, modeling, signals
 from strideline.plans.workspace import Workspace, workspace_for
-from strideline.sources import model_store
+from strideline.sources import corpus, model_store
 from strideline.sources.tables import SCHEMAS, read_stream
 from strideline.streaming import corpus_stream
 
@@ -122,3 +122,10 @@ def test_curves_leave_a_model_and_versions_are_unbounded(spark, sf001):
     for model_id, _, model in stored:
         assert model == model_store.load_model(weights, model_id)
     assert len(stored) == weights.select("model_id").distinct().count()
+
+
+def test_copies_of_lines_are_dropped_without_sorting(spark, sf001):
+    tables = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("recordings", "readings")]
+    samples, _, _ = corpus.ingest(*tables)
+    plan = samples._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "row_no" in line]
