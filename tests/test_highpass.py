@@ -9,7 +9,7 @@ import pytest
 
 from strideline.config import SignalParams
 from strideline.operators import iir
-from strideline.operators.highpass import highpass, preprocess
+from strideline.operators.highpass import _across, highpass, preprocess
 
 # Section coefficients (b0, a1, a2) of the order-4, 0.25 Hz high-pass at 100 Hz.
 EXPECTED_SECTIONS = [
@@ -117,3 +117,15 @@ def test_gaps_are_filled_alike_in_one_and_in_several_blocks_without_sorting_fram
     assert a.shape == (20_000, 4) and np.max(np.abs(a - b)) < 1e-6
     # Frames over samples are left for the means of long recordings only.
     assert "FlatMapGroupsInArrow" in whole._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_blocks_of_whole_recordings_carry_empty_lists(spark):
+    rows = spark.createDataFrame([(None, None, None), (0, 9, 1.5)], "_first_seq long, _last_seq long, _mean_ax double")
+    assert sorted(r[0] for r in rows.select(_across(["ax"])).collect()) == [[], [0.0, 9.0, 1.5]]
+
+
+def test_rejected_recordings_need_no_second_pass_over_the_samples(spark):
+    samples = spark.range(40).selectExpr("id div 30 AS rec", "id % 30 AS seq", *[f"double(id) AS {c}" for c in ("time", "ax", "ay", "az")])
+    _, rejected = preprocess(samples, ["rec"])
+    assert "Range" not in rejected._jdf.queryExecution().toString()
+    assert [tuple(r) for r in rejected.collect()] == [(1, "too_short_to_filter")]
