@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strideline.functions.names import member_of
 from strideline.plans import classify, training
 from strideline.plans.workspace import Workspace, locked, workspace_for
+from strideline.sources.store import replace_dir
 
 # The tables that are accounted for, with the columns that their folders are made of.
 REPORTED = {"raw": ("member",), "preprocessed": ("member",), "segments": ("split",), "features": ("split",), "predictions": ()}
@@ -52,28 +53,21 @@ def _of_member(name: str, rows: DataFrame, uploads: DataFrame, member: str) -> D
 def _erase(ws: Workspace, name: str, folders: tuple[str, ...], uploads: DataFrame, member: str) -> tuple[int, int]:
     """Rewrite one stored table without the member's rows; returns its rows before and those removed.
 
-    The remaining rows are first written beside the table.  A run that stops while the
-    table itself is written leaves it without its mark of success, and the next run
-    finishes it from there.
+    The remaining rows are written once, beside the table, and then take its place.  A run
+    that stops between the two leaves no table, and the next run puts them there.
     """
     aside = f"erasing/{name}"
     if ws.has(aside) and not ws.has(name):
-        _replace(ws, name, folders)
+        replace_dir(ws.spark, ws.path(aside), ws.path(name))
     marked = _of_member(name, ws.read(name), uploads, member)
     before, removed = marked.agg(F.count(F.lit(1)), F.count_if("_gone")).first()
     if removed:
-        ws.write(marked.where(~F.col("_gone")).drop("_gone"), aside)
-        _replace(ws, name, folders)
+        # Without rows there would be no folders to read the columns from.
+        ws.write(marked.where(~F.col("_gone")).drop("_gone"), aside, folders if removed < before else ())
+        replace_dir(ws.spark, ws.path(aside), ws.path(name))
     return before, removed
 
 
-def _replace(ws: Workspace, name: str, folders: tuple[str, ...]) -> None:
-    rest = ws.read(f"erasing/{name}")
-    # Without rows there would be no folders to read the columns from.
-    ws.write(rest, name, () if rest.isEmpty() else folders)
-    ws.write(rest.limit(0), f"erasing/{name}")
-
-
 @locked
 def erase_from(ws: Workspace, member: str) -> DataFrame:
     """Remove a member from all tables, quarantines, summaries and exports of a workspace.

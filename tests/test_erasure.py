@@ -95,6 +95,15 @@ def test_nothing_of_an_erased_member_is_left(spark, tables, tmp_path):
     assert all(r.rows_removed == 0 for r in erasure.erase_from(copy, member).collect())
 
 
+def test_each_changed_table_is_written_once(spark, tables, tmp_path, monkeypatch):
+    copy = copy_of(built(spark, tables[0]), tmp_path)
+    written = []
+    write = copy.write
+    monkeypatch.setattr(copy, "write", lambda df, name, *rest: written.append(name.removeprefix("erasing/")) or write(df, name, *rest))
+    erasure.erase_from(copy, tables[1])
+    assert set(erasure.REPORTED) <= set(written) and len(written) == len(set(written))
+
+
 def test_a_stopped_run_is_finished_by_the_next(spark, tables, tmp_path):
     ws = built(spark, tables[0])
     member = tables[1]
